@@ -18,6 +18,7 @@ from freightlens.functions.exprs import (
     week_start,
 )
 from freightlens.functions.joins import dimension_join
+from freightlens.operators.cleaning import CLEAN_SHIPMENTS_CTE
 
 # Share of order value lost when a shipment goes out of stock.
 STOCKOUT_LOSS_RATE = 0.22
@@ -106,3 +107,17 @@ shipment_features AS (
       AS stockout_cost_estimate
   FROM clean_shipments)
 """
+
+
+def features_sql(select: str) -> str:
+    """Reference SQL over the raw feeds: cleaning and feature expressions, then the
+    given SELECT (which reads `shipment_features` or `clean_shipments`)."""
+    return "WITH " + CLEAN_SHIPMENTS_CTE + "," + SHIPMENT_FEATURES_CTE + "SELECT * FROM (" + select + ")"
+
+
+SHIPMENT_FEATURES_SQL = features_sql("SELECT * FROM shipment_features")
+BUILD_MODEL_FRAME_SQL = features_sql("""
+SELECT f.*, p.product_category, p.intermittent_demand_flag, s.reliability_score, r.route_capacity_per_week
+FROM shipment_features f LEFT JOIN products p USING (product_id) LEFT JOIN suppliers s USING (supplier_id)
+  LEFT JOIN routes r USING (route_id)
+""")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.exprs import fraction, safe_div
 from freightlens.functions.joins import dimension_join
+from freightlens.operators.features import features_sql
 
 
 
@@ -261,14 +262,9 @@ def summary_tables(features: DataFrame, base: dict[str, DataFrame]) -> dict[str,
     }
 
 
-def _features_sql(select: str) -> str:
-    from freightlens.operators.cleaning import CLEAN_SHIPMENTS_CTE
-    from freightlens.operators.features import SHIPMENT_FEATURES_CTE
-    return "WITH " + CLEAN_SHIPMENTS_CTE + "," + SHIPMENT_FEATURES_CTE + select
-
-
-# Reference SQL (DuckDB, raw feeds as views under their names) of each summary table.
-EXECUTIVE_KPI_SUMMARY_SQL = _features_sql("""
+# Reference SQL (DuckDB) of each summary table: a SELECT over `shipment_features`; the
+# *_SQL forms below prepend the cleaning and feature expressions over the raw feeds.
+EXECUTIVE_KPI_SUMMARY_SELECT = """
 SELECT min(order_date) AS report_start_date, max(order_date) AS report_end_date,
   count(*) AS total_shipments, avg(1 - late_delivery_flag) AS on_time_delivery_rate,
   avg(delay_days) AS average_delay_days, sum(shipping_cost) AS total_logistics_cost,
@@ -279,9 +275,9 @@ SELECT min(order_date) AS report_start_date, max(order_date) AS report_end_date,
   sum(delay_cost_estimate) AS estimated_delay_cost, sum(stockout_cost_estimate) AS lost_sales_estimate,
   sum(delay_cost_estimate + stockout_cost_estimate) AS estimated_financial_impact
 FROM shipment_features
-""")
+"""
 
-SHIPMENT_PERFORMANCE_SUMMARY_SQL = _features_sql("""
+SHIPMENT_PERFORMANCE_SUMMARY_SELECT = """
 SELECT order_month, p.product_category, carrier, transport_mode, priority_level, c.customer_region,
   count(*) AS shipment_count, avg(1 - late_delivery_flag) AS on_time_delivery_rate,
   avg(delay_days) AS average_delay_days, sum(shipping_cost) AS total_shipping_cost,
@@ -290,10 +286,10 @@ SELECT order_month, p.product_category, carrier, transport_mode, priority_level,
   sum(delay_cost_estimate) AS estimated_delay_cost, sum(stockout_cost_estimate) AS lost_sales_estimate
 FROM shipment_features f LEFT JOIN products p USING (product_id) LEFT JOIN customers c USING (customer_id)
 GROUP BY ALL
-""")
+"""
 
-SUPPLIER_SCORECARD_SQL = _features_sql("""
-, base AS (
+SUPPLIER_SCORECARD_SELECT = """
+WITH base AS (
   SELECT supplier_id, s.supplier_name, s.supplier_region, count(*) AS shipment_count,
     avg(1 - late_delivery_flag) AS on_time_delivery_rate, avg(delay_days) AS average_delay_days,
     avg(defect_flag) AS supplier_defect_rate, avg(supplier_lead_time_days) AS supplier_average_lead_time,
@@ -305,10 +301,10 @@ SELECT *, CAST(rank() OVER (ORDER BY supplier_defect_rate DESC NULLS LAST, avera
   0.45::DOUBLE * (1.0 - on_time_delivery_rate) + 0.35::DOUBLE * supplier_defect_rate
     + 0.20::DOUBLE * (stockout_shipments / shipment_count::DOUBLE) AS supplier_risk_score
 FROM base
-""")
+"""
 
-CARRIER_PERFORMANCE_SCORECARD_SQL = _features_sql("""
-, base AS (
+CARRIER_PERFORMANCE_SCORECARD_SELECT = """
+WITH base AS (
   SELECT carrier, transport_mode, count(*) AS shipment_count,
     avg(1 - late_delivery_flag) AS on_time_delivery_rate, avg(delay_days) AS average_delay_days,
     avg(shipping_cost) AS average_shipping_cost, avg(cost_per_km) AS cost_per_km,
@@ -319,10 +315,10 @@ SELECT *, 0.5::DOUBLE * on_time_delivery_rate + 0.3::DOUBLE * perfect_order_rate
     + 0.2::DOUBLE * (1.0 - least(1.0, average_delay_days / 7.0)) AS carrier_reliability_score,
   CAST(rank() OVER (ORDER BY average_shipping_cost ASC NULLS LAST) AS INTEGER) AS cost_rank
 FROM base
-""")
+"""
 
-ROUTE_PERFORMANCE_SUMMARY_SQL = _features_sql("""
-, base AS (
+ROUTE_PERFORMANCE_SUMMARY_SELECT = """
+WITH base AS (
   SELECT route_id, r.origin_region, r.destination_region, count(*) AS shipment_count,
     avg(f.distance_km) AS average_distance_km, avg(route_congestion_score) AS average_congestion,
     avg(1 - late_delivery_flag) AS on_time_delivery_rate, avg(delay_days) AS average_delay_days,
@@ -333,10 +329,10 @@ SELECT *, 0.40::DOUBLE * average_congestion + 0.35::DOUBLE * (1.0 - on_time_deli
     + 0.25::DOUBLE * least(1.0, average_delay_days / 7.0) AS route_risk_score,
   CAST(rank() OVER (ORDER BY total_shipping_cost DESC NULLS LAST) AS INTEGER) AS cost_rank
 FROM base
-""")
+"""
 
-WAREHOUSE_UTILIZATION_SUMMARY_SQL = _features_sql("""
-, base AS (
+WAREHOUSE_UTILIZATION_SUMMARY_SELECT = """
+WITH base AS (
   SELECT warehouse_id, w.warehouse_region, w.capacity_units, count(*) AS shipment_count,
     CAST(sum(quantity) AS BIGINT) AS shipped_units, avg(warehouse_processing_hours) AS warehouse_processing_time,
     avg(route_congestion_score) AS average_congestion, avg(stockout_flag) AS stockout_rate,
@@ -345,10 +341,10 @@ WAREHOUSE_UTILIZATION_SUMMARY_SQL = _features_sql("""
 SELECT *, shipped_units / nullif(capacity_units, 0)::DOUBLE AS capacity_utilization_ratio,
   CAST(rank() OVER (ORDER BY warehouse_processing_time DESC NULLS LAST) AS INTEGER) AS processing_time_rank
 FROM base
-""")
+"""
 
-PRODUCT_DEMAND_SUMMARY_SQL = _features_sql("""
-, base AS (
+PRODUCT_DEMAND_SUMMARY_SELECT = """
+WITH base AS (
   SELECT product_id, p.product_category, order_month, CAST(sum(quantity) AS BIGINT) AS demand_units,
     sum(quantity * f.unit_price) AS demand_value, avg(stockout_flag) AS stockout_rate,
     avg(defect_flag) AS defect_rate
@@ -357,10 +353,10 @@ SELECT *, demand_units - lag(demand_units) OVER w AS demand_unit_change,
   avg(demand_units) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_3m_demand
 FROM base
 WINDOW w AS (PARTITION BY product_id ORDER BY order_month ASC NULLS LAST)
-""")
+"""
 
-INVENTORY_RISK_SUMMARY_SQL = _features_sql("""
-, base AS (
+INVENTORY_RISK_SUMMARY_SELECT = """
+WITH base AS (
   SELECT product_id, warehouse_id, count(*) AS shipment_count, avg(inventory_level) AS average_inventory,
     avg(reorder_point) AS average_reorder_point, avg(stockout_flag) AS stockout_rate,
     sum(stockout_cost_estimate) AS lost_sales_estimate, avg(quantity) AS average_order_quantity,
@@ -374,17 +370,17 @@ SELECT *, average_inventory / nullif(average_order_quantity, 0) AS days_of_inven
   CASE WHEN stockout_rate >= 0.25 THEN 'High' WHEN stockout_rate >= 0.12 THEN 'Medium' ELSE 'Low' END
     AS inventory_risk_level
 FROM base
-""")
+"""
 
-MONTHLY_LOGISTICS_COST_SUMMARY_SQL = _features_sql("""
+MONTHLY_LOGISTICS_COST_SUMMARY_SELECT = """
 SELECT order_month, count(*) AS shipment_count, sum(shipping_cost) AS total_shipping_cost,
   sum(fuel_cost) AS total_fuel_cost, avg(shipping_cost) AS average_shipping_cost_per_order,
   avg(cost_per_km) AS average_cost_per_km, sum(delay_cost_estimate) AS estimated_delay_cost,
   sum(stockout_cost_estimate) AS lost_sales_estimate
 FROM shipment_features GROUP BY order_month ORDER BY order_month NULLS LAST
-""")
+"""
 
-LATE_DELIVERY_ROOT_CAUSE_SUMMARY_SQL = _features_sql("""
+LATE_DELIVERY_ROOT_CAUSE_SUMMARY_SELECT = """
 SELECT priority_level, transport_mode, carrier,
   CASE WHEN weather_severity >= 0.70 THEN 'Severe weather'
        WHEN route_congestion_score >= 0.75 THEN 'Route congestion'
@@ -397,4 +393,16 @@ SELECT priority_level, transport_mode, carrier,
   avg(warehouse_processing_hours) AS average_processing_hours,
   sum(delay_cost_estimate) AS estimated_delay_cost
 FROM shipment_features GROUP BY ALL HAVING count(*) >= 20
-""")
+"""
+
+
+EXECUTIVE_KPI_SUMMARY_SQL = features_sql(EXECUTIVE_KPI_SUMMARY_SELECT)
+SHIPMENT_PERFORMANCE_SUMMARY_SQL = features_sql(SHIPMENT_PERFORMANCE_SUMMARY_SELECT)
+SUPPLIER_SCORECARD_SQL = features_sql(SUPPLIER_SCORECARD_SELECT)
+CARRIER_PERFORMANCE_SCORECARD_SQL = features_sql(CARRIER_PERFORMANCE_SCORECARD_SELECT)
+ROUTE_PERFORMANCE_SUMMARY_SQL = features_sql(ROUTE_PERFORMANCE_SUMMARY_SELECT)
+WAREHOUSE_UTILIZATION_SUMMARY_SQL = features_sql(WAREHOUSE_UTILIZATION_SUMMARY_SELECT)
+PRODUCT_DEMAND_SUMMARY_SQL = features_sql(PRODUCT_DEMAND_SUMMARY_SELECT)
+INVENTORY_RISK_SUMMARY_SQL = features_sql(INVENTORY_RISK_SUMMARY_SELECT)
+MONTHLY_LOGISTICS_COST_SUMMARY_SQL = features_sql(MONTHLY_LOGISTICS_COST_SUMMARY_SELECT)
+LATE_DELIVERY_ROOT_CAUSE_SUMMARY_SQL = features_sql(LATE_DELIVERY_ROOT_CAUSE_SUMMARY_SELECT)

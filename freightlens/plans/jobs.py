@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.config import DEFAULT
-from freightlens.operators import cleaning, features, marts
+from freightlens.operators import cleaning, explore, features, marts, operations, quality
 from freightlens.sources import read_feeds
 
 
@@ -74,3 +74,154 @@ def late_delivery_root_cause_summary(spark: SparkSession, base: str) -> DataFram
 
 def executive_kpi_summary(spark: SparkSession, base: str) -> DataFrame:
     return marts.executive_kpi_summary(shipment_features(spark, base))
+
+
+# ---- data quality -------------------------------------------------------------------------
+
+
+def duplicate_key_counts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_key_counts(read_feeds(spark, base, list(quality.PRIMARY_KEYS)))
+
+
+def required_field_nulls(spark: SparkSession, base: str) -> DataFrame:
+    return quality.required_field_nulls(_feeds(spark, base, "shipments", "customer_orders"))
+
+
+def foreign_key_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    return quality.foreign_key_mismatches(_feeds(spark, base, "shipments", "customer_orders", "purchase_orders",
+                                                 "inventory_snapshots", "products", "suppliers", "warehouses",
+                                                 "customers", "routes"))
+
+
+def value_rule_violations(spark: SparkSession, base: str) -> DataFrame:
+    return quality.value_rule_violations(_feeds(spark, base, "shipments")["shipments"])
+
+
+def missing_values_by_column(spark: SparkSession, base: str) -> DataFrame:
+    return quality.missing_values_by_column(read_feeds(spark, base))
+
+
+def shipping_cost_outliers(spark: SparkSession, base: str) -> DataFrame:
+    shipments = _feeds(spark, base, "shipments")["shipments"]
+    return quality.shipping_cost_outliers(shipments, quality.raw_cost_cutoff(shipments, DEFAULT))
+
+
+def approx_shipping_cost_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return quality.approx_shipping_cost_outliers(_feeds(spark, base, "shipments")["shipments"], DEFAULT)
+
+
+def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    feeds = read_feeds(spark, base)
+    return quality.data_quality_report(feeds, quality.raw_cost_cutoff(feeds["shipments"], DEFAULT))
+
+
+def data_quality_summary(spark: SparkSession, base: str) -> DataFrame:
+    feeds = read_feeds(spark, base)
+    report = quality.data_quality_report(feeds, quality.raw_cost_cutoff(feeds["shipments"], DEFAULT))
+    return quality.data_quality_summary(feeds, report)
+
+
+def top_quality_issues(spark: SparkSession, base: str) -> DataFrame:
+    return quality.top_quality_issues(data_quality_report(spark, base))
+
+
+# ---- exploration, dashboard and reports ------------------------------------------------
+
+
+def monthly_shipment_trend(spark: SparkSession, base: str) -> DataFrame:
+    return explore.monthly_shipment_trend(shipment_features(spark, base))
+
+
+def top_late_suppliers(spark: SparkSession, base: str) -> DataFrame:
+    return explore.top_late_suppliers(shipment_features(spark, base))
+
+
+def route_delay_overview(spark: SparkSession, base: str) -> DataFrame:
+    return explore.route_delay_overview(shipment_features(spark, base))
+
+
+def delay_distribution_by_mode_priority(spark: SparkSession, base: str) -> DataFrame:
+    return explore.delay_distribution_by_mode_priority(shipment_features(spark, base))
+
+
+def approx_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return explore.approx_delay_quantiles(shipment_features(spark, base))
+
+
+def late_delivery_correlations(spark: SparkSession, base: str) -> DataFrame:
+    return explore.late_delivery_correlations(shipment_features(spark, base))
+
+
+def dashboard_filtered_view(spark: SparkSession, base: str) -> DataFrame:
+    """The performance summary restricted to the dashboard's default period (the six
+    latest order months)."""
+    features_df = shipment_features(spark, base)
+    months = [r["order_month"] for r in explore.latest_months(features_df).collect()]
+    summary = shipment_performance_summary(spark, base)
+    return explore.dashboard_filtered_view(summary, {"order_month": months})
+
+
+def dashboard_month_trend(spark: SparkSession, base: str) -> DataFrame:
+    return explore.dashboard_month_trend(shipment_performance_summary(spark, base))
+
+
+def delay_cost_by_priority(spark: SparkSession, base: str) -> DataFrame:
+    return explore.delay_cost_by_priority(shipment_performance_summary(spark, base))
+
+
+def latest_months(spark: SparkSession, base: str) -> DataFrame:
+    return explore.latest_months(shipment_features(spark, base))
+
+
+def average_delay_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return explore.average_delay_histogram(shipment_performance_summary(spark, base))
+
+
+def top_inventory_risks(spark: SparkSession, base: str) -> DataFrame:
+    return explore.top_inventory_risks(inventory_risk_summary(spark, base))
+
+
+def warehouse_processing_ranking(spark: SparkSession, base: str) -> DataFrame:
+    return explore.warehouse_processing_ranking(warehouse_utilization_summary(spark, base))
+
+
+def top_risk_suppliers(spark: SparkSession, base: str) -> DataFrame:
+    return explore.top_risk_suppliers(supplier_scorecard(spark, base))
+
+
+def executive_report_highlights(spark: SparkSession, base: str) -> DataFrame:
+    feeds = _feeds(spark, base, "suppliers", "routes")
+    f = shipment_features(spark, base)
+    return explore.executive_report_highlights(
+        marts.supplier_scorecard(f, feeds["suppliers"]), marts.carrier_performance_scorecard(f),
+        marts.route_performance_summary(f, feeds["routes"]), marts.inventory_risk_summary(f))
+
+
+def purchase_order_lead_time_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    return operations.purchase_order_lead_time_accuracy(_feeds(spark, base, "purchase_orders")["purchase_orders"])
+
+
+def weekly_inventory_position(spark: SparkSession, base: str) -> DataFrame:
+    return operations.weekly_inventory_position(
+        _feeds(spark, base, "inventory_snapshots")["inventory_snapshots"])
+
+
+def peak_season_performance(spark: SparkSession, base: str) -> DataFrame:
+    return operations.peak_season_performance(shipment_features(spark, base),
+                                              _feeds(spark, base, "calendar_days")["calendar_days"])
+
+
+def customer_segment_performance(spark: SparkSession, base: str) -> DataFrame:
+    return operations.customer_segment_performance(shipment_features(spark, base),
+                                                   _feeds(spark, base, "customers")["customers"])
+
+
+def order_fulfillment_status(spark: SparkSession, base: str) -> DataFrame:
+    return operations.order_fulfillment_status(_feeds(spark, base, "customer_orders")["customer_orders"],
+                                               clean_shipments(spark, base))
+
+
+def build_model_frame(spark: SparkSession, base: str) -> DataFrame:
+    feeds = _feeds(spark, base, "products", "suppliers", "routes")
+    return features.build_model_frame(shipment_features(spark, base), feeds["products"], feeds["suppliers"],
+                                      feeds["routes"])
