@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.config import DEFAULT
-from freightlens.operators import cleaning, explore, features, marts, operations, quality
+from freightlens.operators import cleaning, explore, features, forecast, marts, operations, quality
 from freightlens.sources import read_feeds
 
 
@@ -225,3 +225,39 @@ def build_model_frame(spark: SparkSession, base: str) -> DataFrame:
     feeds = _feeds(spark, base, "products", "suppliers", "routes")
     return features.build_model_frame(shipment_features(spark, base), feeds["products"], feeds["suppliers"],
                                       feeds["routes"])
+
+
+# ---- demand forecasting -----------------------------------------------------------------
+
+
+def weekly_category_demand(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.weekly_category_demand(clean_shipments(spark, base), _feeds(spark, base, "products")["products"])
+
+
+def naive_demand_baselines(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.naive_demand_baselines(weekly_category_demand(spark, base), DEFAULT)
+
+
+def forecast_baseline_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.forecast_baseline_evaluation(naive_demand_baselines(spark, base))
+
+
+def category_demand_sparsity(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.category_demand_sparsity(weekly_category_demand(spark, base), DEFAULT)
+
+
+def _fitted_demand(spark: SparkSession, base: str):
+    weekly = weekly_category_demand(spark, base).cache()
+    model, test_rows, first_week = forecast.fit_demand_model(weekly, DEFAULT)
+    scored = forecast.demand_forecast_test_rows(weekly, model, test_rows, DEFAULT)
+    return weekly, model, first_week, scored
+
+
+def demand_forecast_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    _, _, _, scored = _fitted_demand(spark, base)
+    return forecast.demand_forecast_evaluation(scored)
+
+
+def weekly_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    weekly, model, first_week, scored = _fitted_demand(spark, base)
+    return forecast.weekly_demand_forecast(weekly, model, first_week, scored, DEFAULT)
