@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.config import DEFAULT
-from freightlens.operators import cleaning, explore, features, forecast, marts, operations, quality
+from freightlens.operators import (
+    allocation,
+    cleaning,
+    explore,
+    features,
+    forecast,
+    inventory,
+    marts,
+    operations,
+    quality,
+)
 from freightlens.sources import read_feeds
 
 
@@ -261,3 +271,39 @@ def demand_forecast_evaluation(spark: SparkSession, base: str) -> DataFrame:
 def weekly_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     weekly, model, first_week, scored = _fitted_demand(spark, base)
     return forecast.weekly_demand_forecast(weekly, model, first_week, scored, DEFAULT)
+
+
+# ---- inventory policy --------------------------------------------------------------------
+
+
+def product_warehouse_weekly_demand(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.product_warehouse_weekly_demand(clean_shipments(spark, base))
+
+
+def product_warehouse_lead_stats(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.product_warehouse_lead_stats(clean_shipments(spark, base))
+
+
+def inventory_policy(spark: SparkSession, base: str) -> DataFrame:
+    clean = clean_shipments(spark, base)
+    return inventory.inventory_policy(inventory.product_warehouse_weekly_demand(clean),
+                                      inventory.product_warehouse_lead_stats(clean), DEFAULT)
+
+
+# ---- carrier reallocation ----------------------------------------------------------------
+
+
+def carrier_allocation_options(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.carrier_allocation_options(clean_shipments(spark, base))
+
+
+def carrier_allocation(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.carrier_allocation(carrier_allocation_options(spark, base), DEFAULT)
+
+
+def allocation_summary(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.allocation_summary(carrier_allocation(spark, base))
+
+
+def top_allocation_savings(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.top_allocation_savings(carrier_allocation(spark, base))
