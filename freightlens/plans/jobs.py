@@ -18,9 +18,12 @@ from freightlens.operators import (
     forecast,
     inventory,
     marts,
+    metrics,
     operations,
     quality,
+    risk,
 )
+from freightlens.session import ensure_work_dir
 from freightlens.sources import read_feeds
 
 
@@ -307,3 +310,62 @@ def allocation_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def top_allocation_savings(spark: SparkSession, base: str) -> DataFrame:
     return allocation.top_allocation_savings(carrier_allocation(spark, base))
+
+
+# ---- late-delivery risk model ------------------------------------------------------------
+
+
+def model_time_split(spark: SparkSession, base: str) -> DataFrame:
+    return risk.model_time_split(build_model_frame(spark, base), DEFAULT)
+
+
+def late_model_location(spark: SparkSession) -> str:
+    """Where the selected late-delivery model is stored: the session's shared folder."""
+    return f"{ensure_work_dir(spark)}/models/late_delivery"
+
+
+def fit_late_delivery_model(spark: SparkSession, base: str) -> tuple[risk.FittedRiskModel, DataFrame]:
+    """Fit both candidates, keep the better one, save it; return it with the model frame."""
+    frame = build_model_frame(spark, base)
+    fitted = risk.fit_risk_model(frame, DEFAULT)
+    fitted.save(late_model_location(spark))
+    return fitted, frame
+
+
+def train_late_delivery_model(spark: SparkSession, base: str) -> DataFrame:
+    """Scored test shipments of the selected (and saved) late-delivery model."""
+    fitted, frame = fit_late_delivery_model(spark, base)
+    return risk.score_test_rows(fitted, frame, DEFAULT)
+
+
+def late_model_selection(spark: SparkSession, base: str) -> DataFrame:
+    fitted, _ = fit_late_delivery_model(spark, base)
+    return fitted.selection
+
+
+def late_model_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.classification_metrics(train_late_delivery_model(spark, base), risk.LABEL, "late_probability")
+
+
+def score_open_shipments(spark: SparkSession, base: str) -> DataFrame:
+    """Shipments in transit scored by the saved model (trained first if none is stored)."""
+    path = late_model_location(spark)
+    try:
+        fitted = risk.FittedRiskModel.load(spark, path)
+    except Exception:
+        fit_late_delivery_model(spark, base)
+        fitted = risk.FittedRiskModel.load(spark, path)
+    return risk.score_open_shipments(fitted, build_model_frame(spark, base))
+
+
+def late_risk_by_priority(spark: SparkSession, base: str) -> DataFrame:
+    return risk.late_risk_by_priority(train_late_delivery_model(spark, base))
+
+
+def late_probability_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return explore.equal_width_histogram(train_late_delivery_model(spark, base), "late_probability",
+                                         "priority_level", 40, "shipment_count")
+
+
+def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.approx_ranking_metrics(train_late_delivery_model(spark, base), risk.LABEL, "late_probability")

@@ -45,3 +45,21 @@ def work_dir(spark: SparkSession) -> str | None:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/") if current else None
+
+
+def ensure_work_dir(spark: SparkSession) -> str:
+    """The shared folder for stored tables and models.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``). In local
+    mode, when nothing is configured, a fresh folder is created for this
+    session and set as the checkpoint directory.
+    """
+    found = work_dir(spark)
+    if found:
+        return found
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    import tempfile
+    local = tempfile.mkdtemp(prefix="freightlens-")
+    spark.sparkContext.setCheckpointDir(local)
+    return work_dir(spark) or local
