@@ -23,6 +23,7 @@ from freightlens.operators import (
     quality,
     risk,
 )
+from freightlens.plans import stages
 from freightlens.session import ensure_work_dir
 from freightlens.sources import read_feeds
 
@@ -369,3 +370,41 @@ def late_probability_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
     return metrics.approx_ranking_metrics(train_late_delivery_model(spark, base), risk.LABEL, "late_probability")
+
+
+# ---- stored stages -----------------------------------------------------------------------
+
+
+def ingest_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    return stages.ingest_raw_tables(spark, base, stages.default_store(spark, base))
+
+
+def refresh_analytics_layer(spark: SparkSession, base: str) -> DataFrame:
+    """Store the cleaned base tables, then rebuild, store and export the layer."""
+    store = stages.default_store(spark, base)
+    stages.store_clean_tables(spark, read_feeds(spark, base), store, DEFAULT)
+    return stages.refresh_analytics_layer(spark, store)
+
+
+def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of the stored analytics layer of this input (built first if not stored)."""
+    store = stages.default_store(spark, base)
+    if not all(stages.exists(spark, store.table(n)) for n in stages.LAYER_NAMES):
+        refresh_analytics_layer(spark, base)
+    return stages.table_row_counts(spark, store)
+
+
+def run_transform_stage(spark: SparkSession, base: str) -> DataFrame:
+    return stages.run_transform_stage(spark, base, stages.default_store(spark, base), DEFAULT)
+
+
+def run_train_stage(spark: SparkSession, base: str) -> DataFrame:
+    return stages.run_train_stage(spark, base, stages.default_store(spark, base), DEFAULT)
+
+
+def run_optimize_stage(spark: SparkSession, base: str) -> DataFrame:
+    return stages.run_optimize_stage(spark, base, stages.default_store(spark, base), DEFAULT)
+
+
+def run_full_batch(spark: SparkSession, base: str) -> DataFrame:
+    return stages.run_full_batch(spark, base, stages.default_store(spark, base), DEFAULT)

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -44,6 +44,7 @@ from freightlens.operators.cleaning import (
     repair_and_parse,
     recompute_status,
 )
+from freightlens.sources.merged import latest_version, merge_newest, read_current, write_version
 from freightlens.sources.schemas import SHIPMENTS
 
 # Stateful functions run in Python workers; ship this module's code with the tasks.
@@ -53,7 +54,6 @@ MARKED_SCHEMA = StructType([*SHIPMENTS.fields, StructField("record_key", LongTyp
                             StructField("is_first", IntegerType())])
 FIRST_STATE = "seen boolean"
 NEWEST_STATE = "loaded_at timestamp_ntz, record_key long"
-MERGE_BUCKETS = 64
 
 
 def read_shipment_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -146,44 +146,6 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
 # ---- current-state table ------------------------------------------------------------------
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("shipment_id"), F.lit(MERGE_BUCKETS)).cast("int")
-
-
-def read_current(spark: SparkSession, path: str, before_version: int | None = None,
-                 buckets: list[int] | None = None) -> DataFrame:
-    """Latest version of every bucket of a merged table (versions below `before_version`)."""
-    stored = spark.read.parquet(path)
-    if buckets is not None:
-        stored = stored.where(F.col("bucket").isin(buckets))
-    if before_version is not None:
-        stored = stored.where(F.col("v") < before_version)
-    # One row per (bucket, version): a scan of partition values only.
-    latest = stored.select("bucket", "v").distinct().groupBy("bucket").agg(F.max("v").alias("v"))
-    return stored.join(F.broadcast(latest), ["bucket", "v"])
-
-
-def merge_newest(spark: SparkSession, updates: DataFrame, path: str, version: int) -> None:
-    """Merge records into a table bucketed by shipment_id: every bucket the updates
-    touch is rewritten as a new version holding the newest record per id."""
-    upd = updates.withColumn("bucket", _bucket())
-    touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        current = read_current(spark, path, version, touched).drop("v")
-        merged = current.unionByName(upd)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) \
-                and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        merged = upd
-    order = Window.partitionBy("shipment_id").orderBy(F.col("loaded_at").desc(), F.col("record_key").desc())
-    newest = merged.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
-    (newest.withColumn("v", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "v").parquet(path))
-
-
 UPSERT_COLUMNS = RAW_COLUMNS
 
 
@@ -206,20 +168,12 @@ def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     return read_current(spark, target).select(*UPSERT_COLUMNS)
 
 
-# ---- small running aggregates ---------------------------------------------------------------
-
-
-def _replace_version(spark: SparkSession, frame: DataFrame, path: str, version: int) -> None:
-    frame.withColumn("v", F.lit(version)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(path)
+def read_running_table(spark: SparkSession, target: str) -> DataFrame:
+    """Latest version of a running aggregate (daily KPIs, hourly monitor)."""
+    return latest_version(spark, target)
 
 
-def read_latest_version(spark: SparkSession, path: str, before_version: int | None = None) -> DataFrame:
-    stored = spark.read.parquet(path)
-    if before_version is not None:
-        stored = stored.where(F.col("v") < before_version)
-    latest = stored.agg(F.max("v").alias("v"))
-    return stored.join(F.broadcast(latest), "v").drop("v")
+# ---- small running aggregates ---------------------------------------------------------------
 
 
 def daily_kpi_columns(rows: DataFrame) -> DataFrame:
@@ -242,7 +196,7 @@ def start_daily_kpis(spark: SparkSession, ingest_target: str, target: str, check
     kpis = daily_kpi_columns(rows)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _replace_version(spark, batch, target, batch_id)
+        write_version(batch, target, batch_id)
 
     writer = kpis.writeStream.outputMode("complete").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint)
@@ -284,7 +238,7 @@ def start_quality_monitor(spark: SparkSession, source: str, target: str, checkpo
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = hourly_counts(batch)
         try:
-            previous = read_latest_version(spark, target, batch_id)
+            previous = latest_version(spark, target, batch_id)
             counts = previous.unionByName(counts).groupBy("hour").agg(
                 F.sum("records").cast("bigint").alias("records"),
                 *[F.sum(c).cast("bigint").alias(c) for c in MONITOR_MEASURES])
@@ -292,7 +246,7 @@ def start_quality_monitor(spark: SparkSession, source: str, target: str, checkpo
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) \
                     and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        _replace_version(spark, counts, target, batch_id)
+        write_version(counts, target, batch_id)
 
     writer = flags.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
