@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +52,19 @@ def exact_quantile(df: DataFrame, column: str, p: float) -> float | None:
     """Linear-interpolated quantile p of the non-NULL values (position p*(n-1)).
 
     Returns None for an empty column. Triggers Spark jobs; the result is a
-    plain float to be used as a literal in later plans.
+    plain float to be used as a literal in later plans. The single value
+    column is persisted (memory, then disk) while its passes run, so the plan
+    that produces it runs once.
     """
-    vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _quantile_of(vals, p)
+    finally:
+        vals.unpersist()
+
+
+def _quantile_of(vals: DataFrame, p: float) -> float | None:
     eps = 3.0 / APPROX_ACCURACY
     probs = [max(0.0, p - eps), min(1.0, p + eps)]
     head = vals.agg(F.count(F.lit(1)).alias("n"),

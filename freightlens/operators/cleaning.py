@@ -53,9 +53,16 @@ def rejection_rules() -> dict[str, Column]:
     }
 
 
+# Columns that decide whether a record survives cleaning and what it costs. Records tied
+# on loaded_at are ordered by a hash of these: identical copies tie, and the quantile
+# pass over survivors reads only these columns rather than whole records.
+DECISIVE_COLUMNS = ["shipment_id", "order_id", "quantity", "shipping_cost", "fuel_cost", "order_date",
+                    "ship_date", "actual_delivery_date"]
+
+
 def record_order_key() -> Column:
-    """Content hash that orders records tied on loaded_at; identical copies tie."""
-    return F.xxhash64(*[F.col(c) for c in RAW_COLUMNS])
+    """Hash that orders records tied on loaded_at; identical copies tie."""
+    return F.xxhash64(*[F.col(c) for c in DECISIVE_COLUMNS])
 
 
 def keep_one_per_id(raw: DataFrame, latest: bool = False) -> DataFrame:

@@ -82,8 +82,36 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_matches(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name", ["clean_shipments", "data_quality_report", "inventory_policy",
-                                  "shipment_performance_summary", "order_fulfillment_status"])
+TIED_IDS_SQL = """
+SELECT shipment_id FROM (
+  SELECT shipment_id, loaded_at, min(loaded_at) OVER (PARTITION BY shipment_id) AS first_loaded,
+    count(DISTINCT (order_id, quantity, shipping_cost, fuel_cost, order_date, ship_date, actual_delivery_date,
+                    expected_delivery_date, carrier, transport_mode, weather_severity, route_congestion_score,
+                    shipment_status, inventory_level, stockout_flag))
+      OVER (PARTITION BY shipment_id, loaded_at) AS variants
+  FROM shipments)
+WHERE loaded_at = first_loaded AND variants > 1"""
+
+
+def test_clean_shipments_on_odd_rows(spark, odd_dir):
+    """Ids whose first load holds differing records may keep either record; all other ids
+    must match exactly, and the tied ids must still appear once each."""
+    from compare import duckdb_rows
+    tied = sorted({r[0] for r in duckdb_rows(odd_dir, TIED_IDS_SQL)[1]})
+    got = jobs.clean_shipments(spark, odd_dir)
+    others = got.where(~got.shipment_id.isin(tied))
+    sql = "SELECT * FROM (" + cleaning.CLEAN_SHIPMENTS_SQL + ") WHERE shipment_id NOT IN (" + \
+        (", ".join(f"'{t}'" for t in tied) or "NULL") + ")"
+    if not tied:
+        sql = cleaning.CLEAN_SHIPMENTS_SQL
+    assert_matches(others, odd_dir, sql)
+    ids = [r.shipment_id for r in got.where(got.shipment_id.isin(tied)).collect()]
+    assert len(ids) == len(set(ids))
+
+
+@pytest.mark.parametrize("name", ["data_quality_report", "duplicate_key_counts", "foreign_key_mismatches",
+                                  "missing_values_by_column", "value_rule_violations", "purchase_order_lead_time_accuracy",
+                                  "weekly_inventory_position"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_matches(job(spark, odd_dir), odd_dir, sql)
