@@ -7,7 +7,9 @@ NULL operands, while the jobs want a NULL input to give a NULL result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Approved values of the shipment domain columns.
@@ -82,6 +84,28 @@ def in_domain(c: str | Column, values: list[str]) -> Column:
     return col_(c).isin(values)
 
 
+def scalar(one_row: DataFrame, column: str) -> Column:
+    """A column of a one-row aggregate as a scalar subquery: computed once and used
+    as a value in another plan, without joining the two."""
+    return one_row.select(column).scalar()
+
+
+def scalar_row(one_row: DataFrame) -> Column:
+    """All columns of a one-row aggregate as one struct-valued scalar subquery; take
+    fields with ``[name]``. Repeated uses of the returned column share one evaluation."""
+    return one_row.select(F.struct(*one_row.columns)).scalar()
+
+
+def combine_rows(*one_row_frames: DataFrame) -> DataFrame:
+    """Side by side columns of one-row aggregates (distinct column names) as one row.
+
+    The frames are stacked, each filling only its own columns, and one global
+    aggregation keeps the single value of every column: one plan, no join.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), one_row_frames)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
 def week_start(d: str | Column) -> Column:
     """Monday on or before the date."""
     return F.trunc(col_(d), "week")

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions.exprs import scalar_row
+
 # Operational variables compared with the late flag.
 CORRELATION_VARIABLES = ["late_delivery_flag", "weather_severity", "route_congestion_score",
                          "warehouse_processing_hours", "supplier_lead_time_days", "distance_km",
@@ -135,7 +137,8 @@ def equal_width_histogram(df: DataFrame, value: str, group: str, bins: int, coun
     rows = df.where(F.col(value).isNotNull())
     rng = rows.agg(F.min(value).alias("mn"), F.max(value).alias("mx")) \
         .select("mn", ((F.col("mx") - F.col("mn")) / F.lit(float(bins))).alias("width"))
-    binned = rows.join(F.broadcast(rng), how="cross").withColumn(
+    bounds = scalar_row(rng)
+    binned = rows.withColumns({"mn": bounds["mn"], "width": bounds["width"]}).withColumn(
         "bin_index",
         F.when(F.col("width") > 0,
                F.least(F.floor((F.col(value) - F.col("mn")) / F.col("width")), F.lit(bins - 1)))

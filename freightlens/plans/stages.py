@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT, Params
+from freightlens.functions.exprs import combine_rows
 from freightlens.functions.quantiles import exact_quantile
 from freightlens.operators import (
     allocation,
@@ -225,12 +226,12 @@ def run_optimize_stage(spark: SparkSession, base: str, store: Store, params: Par
           store.table("shipment_allocation"))
     stored_alloc = spark.read.parquet(store.table("shipment_allocation"))
     write(allocation.allocation_summary(stored_alloc), store.table("allocation_summary"))
-    counts = spark.read.parquet(store.table("inventory_recommendations")).agg(
-        F.count(F.lit(1)).alias("inventory_recommendations")).crossJoin(
-        stored_alloc.agg(F.count(F.lit(1)).alias("allocation_options")))
     summary = spark.read.parquet(store.table("allocation_summary")).select(
         "current_allocation_cost", "expected_on_time_rate_current", "optimized_allocation_cost")
-    return counts.crossJoin(summary)
+    return combine_rows(
+        spark.read.parquet(store.table("inventory_recommendations")).agg(
+            F.count(F.lit(1)).alias("inventory_recommendations")),
+        stored_alloc.agg(F.count(F.lit(1)).alias("allocation_options")), summary)
 
 
 # ---- train ------------------------------------------------------------------------------
