@@ -275,6 +275,9 @@ def run_train_stage(spark: SparkSession, base: str, store: Store, params: Params
     write(forecast.demand_forecast_evaluation(tested), store.table("forecast_metrics"))
     write(forecast.weekly_demand_forecast(weekly, model, first_week, tested, params), store.table("demand_forecast"))
     written += ["weekly_category_demand", "forecast_test_rows", "forecast_metrics", "demand_forecast"]
+    # Metrics also as JSON lines, for tools that read them without Spark.
+    for name in ("late_model_metrics", "late_model_selection", "forecast_metrics"):
+        table(name).coalesce(1).write.mode("overwrite").json(f"{store.root}/metrics/{name}")
     return row_counts(spark, {n: store.table(n) for n in written})
 
 

@@ -5,9 +5,11 @@ from freightlens.sources.feeds import (
     MissingFeedsError,
     read_feeds,
     read_stored,
+    read_stored_or_empty,
+    require_rows,
     write_tables,
 )
 from freightlens.sources.schemas import FEED_SCHEMAS
 
 __all__ = ["FEED_NAMES", "FEED_SCHEMAS", "MissingFeedsError", "read_feeds",
-           "read_stored", "write_tables"]
+           "read_stored", "read_stored_or_empty", "require_rows", "write_tables"]

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from freightlens.sources.schemas import FEED_SCHEMAS
 
@@ -82,3 +83,25 @@ def read_stored(spark: SparkSession, target: str, names: Iterable[str],
     if missing:
         raise MissingFeedsError(missing, target)
     return frames
+
+
+def read_stored_or_empty(spark: SparkSession, path: str, schema: StructType,
+                         fmt: str = "parquet") -> DataFrame:
+    """A stored table, or an empty one with the given schema when nothing is stored
+    there yet (for reports that show whatever has been produced so far)."""
+    try:
+        reader = spark.read.schema(schema)
+        if fmt == "csv":
+            return reader.option("header", True).csv(path)
+        return reader.format(fmt).load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def require_rows(df: DataFrame, what: str) -> DataFrame:
+    """Fail with a clear message when a required input has no rows (one-row probe)."""
+    if df.isEmpty():
+        raise ValueError(f"{what} has no rows")
+    return df
