@@ -71,7 +71,7 @@ def flag(cond: Column) -> Column:
 
 def count_if(cond: Column) -> Column:
     """Rows where the condition is true (NULL not counted), as BIGINT."""
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+    return F.count_if(cond)
 
 
 def fraction(cond: Column) -> Column:
