@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlens.functions.exprs import count_if, parse_date
+from freightlens.functions.exprs import count_if, parse_date, week_start
 from freightlens.functions.joins import dimension_join
 
 
@@ -75,6 +75,46 @@ def order_fulfillment_status(orders: DataFrame, clean: DataFrame) -> DataFrame:
     return out.withColumn("fulfillment_status", status)
 
 
+def carrier_mode_weekly_reliability(clean: DataFrame, trailing_weeks: int = 4) -> DataFrame:
+    """Weekly on-time rate per carrier and transport mode, with the shipment-weighted
+    on-time rate of the trailing observed weeks (weeks without shipments are not
+    filled). The window runs over one carrier-mode's weekly rows."""
+    weekly = (clean.where(F.col("carrier").isNotNull() & F.col("transport_mode").isNotNull()
+                          & F.col("order_date").isNotNull())
+              .groupBy("carrier", "transport_mode", week_start("order_date").alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("shipment_count"),
+                   count_if(F.col("late_delivery_flag") == 0).alias("on_time_count")))
+    trail = Window.partitionBy("carrier", "transport_mode").orderBy("week_start") \
+        .rowsBetween(-(trailing_weeks - 1), 0)
+    return weekly.select(
+        "carrier", "transport_mode", "week_start", "shipment_count",
+        (F.col("on_time_count") / F.col("shipment_count")).alias("on_time_rate"),
+        (F.sum("on_time_count").over(trail) / F.sum("shipment_count").over(trail)).alias("trailing_on_time_rate"))
+
+
+def supplier_lead_time_drift(purchase_orders: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per supplier and order month of received purchase orders: actual against
+    promised lead time, and the lead time carried on that month's shipments.
+
+    Both sides are aggregated to (supplier, month) before they meet, so the join
+    moves one row per supplier-month."""
+    po = (purchase_orders.distinct()
+          .withColumn("order_date", parse_date("order_date"))
+          .withColumn("received_date", parse_date("received_date"))
+          .where(F.col("order_date").isNotNull() & F.col("received_date").isNotNull()))
+    received = po.groupBy("supplier_id", F.date_format("order_date", "yyyy-MM").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("received_count"),
+        F.avg(F.datediff("received_date", "order_date")).alias("avg_actual_lead_days"),
+        F.avg("expected_lead_time_days").alias("avg_promised_lead_days"))
+    shipped = (clean.where(F.col("order_date").isNotNull())
+               .groupBy("supplier_id", F.date_format("order_date", "yyyy-MM").alias("order_month"))
+               .agg(F.avg("supplier_lead_time_days").alias("avg_shipment_lead_days")))
+    return received.join(shipped, ["supplier_id", "order_month"], "left").select(
+        "supplier_id", "order_month", "received_count", "avg_actual_lead_days", "avg_promised_lead_days",
+        (F.col("avg_actual_lead_days") - F.col("avg_promised_lead_days")).alias("lead_drift_days"),
+        "avg_shipment_lead_days")
+
+
 def _sql_date(c: str) -> str:
     return (f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END)")
@@ -125,6 +165,29 @@ SELECT o.order_id, o.ordered_quantity, coalesce(s.n, 0) AS shipment_count,
   CASE WHEN coalesce(s.n, 0) = 0 THEN 'Unshipped' WHEN coalesce(s.q, 0) < o.ordered_quantity THEN 'Partial'
        ELSE 'Complete' END AS fulfillment_status
 FROM o LEFT JOIN s USING (order_id)"""),
+        "carrier_mode_weekly_reliability": features_sql("""
+WITH w AS (
+  SELECT carrier, transport_mode, CAST(date_trunc('week', order_date) AS DATE) AS week_start,
+    count(*) AS shipment_count, count(*) FILTER (WHERE late_delivery_flag = 0) AS on_time_count
+  FROM clean_shipments
+  WHERE carrier IS NOT NULL AND transport_mode IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL)
+SELECT carrier, transport_mode, week_start, shipment_count, on_time_count / shipment_count AS on_time_rate,
+  sum(on_time_count) OVER t / sum(shipment_count) OVER t AS trailing_on_time_rate
+FROM w WINDOW t AS (PARTITION BY carrier, transport_mode ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"""),
+        "supplier_lead_time_drift": features_sql(f"""
+WITH p AS (
+  SELECT supplier_id, {_sql_date('order_date')} AS od, {_sql_date('received_date')} AS rd, expected_lead_time_days
+  FROM (SELECT DISTINCT * FROM purchase_orders)),
+r AS (
+  SELECT supplier_id, strftime(od, '%Y-%m') AS order_month, count(*) AS received_count,
+    avg(rd - od) AS avg_actual_lead_days, avg(expected_lead_time_days) AS avg_promised_lead_days
+  FROM p WHERE od IS NOT NULL AND rd IS NOT NULL GROUP BY ALL),
+s AS (
+  SELECT supplier_id, strftime(order_date, '%Y-%m') AS order_month, avg(supplier_lead_time_days) AS avg_shipment_lead_days
+  FROM clean_shipments WHERE order_date IS NOT NULL GROUP BY ALL)
+SELECT r.supplier_id, r.order_month, received_count, avg_actual_lead_days, avg_promised_lead_days,
+  avg_actual_lead_days - avg_promised_lead_days AS lead_drift_days, s.avg_shipment_lead_days
+FROM r LEFT JOIN s ON r.supplier_id = s.supplier_id AND r.order_month = s.order_month"""),
     }
 
 
@@ -132,3 +195,5 @@ _REFERENCE = _sql()
 PEAK_SEASON_PERFORMANCE_SQL = _REFERENCE["peak_season_performance"]
 CUSTOMER_SEGMENT_PERFORMANCE_SQL = _REFERENCE["customer_segment_performance"]
 ORDER_FULFILLMENT_STATUS_SQL = _REFERENCE["order_fulfillment_status"]
+CARRIER_MODE_WEEKLY_RELIABILITY_SQL = _REFERENCE["carrier_mode_weekly_reliability"]
+SUPPLIER_LEAD_TIME_DRIFT_SQL = _REFERENCE["supplier_lead_time_drift"]

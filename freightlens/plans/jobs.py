@@ -235,6 +235,15 @@ def order_fulfillment_status(spark: SparkSession, base: str) -> DataFrame:
                                                clean_shipments(spark, base))
 
 
+def carrier_mode_weekly_reliability(spark: SparkSession, base: str) -> DataFrame:
+    return operations.carrier_mode_weekly_reliability(clean_shipments(spark, base))
+
+
+def supplier_lead_time_drift(spark: SparkSession, base: str) -> DataFrame:
+    return operations.supplier_lead_time_drift(_feeds(spark, base, "purchase_orders")["purchase_orders"],
+                                               clean_shipments(spark, base))
+
+
 def build_model_frame(spark: SparkSession, base: str) -> DataFrame:
     feeds = _feeds(spark, base, "products", "suppliers", "routes")
     return features.build_model_frame(shipment_features(spark, base), feeds["products"], feeds["suppliers"],

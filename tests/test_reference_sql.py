@@ -64,6 +64,9 @@ CASES = {
     "peak_season_performance": (jobs.peak_season_performance, operations.PEAK_SEASON_PERFORMANCE_SQL),
     "customer_segment_performance": (jobs.customer_segment_performance, operations.CUSTOMER_SEGMENT_PERFORMANCE_SQL),
     "order_fulfillment_status": (jobs.order_fulfillment_status, operations.ORDER_FULFILLMENT_STATUS_SQL),
+    "carrier_mode_weekly_reliability": (jobs.carrier_mode_weekly_reliability,
+                                        operations.CARRIER_MODE_WEEKLY_RELIABILITY_SQL),
+    "supplier_lead_time_drift": (jobs.supplier_lead_time_drift, operations.SUPPLIER_LEAD_TIME_DRIFT_SQL),
     "weekly_category_demand": (jobs.weekly_category_demand, forecast.WEEKLY_CATEGORY_DEMAND_SQL),
     "naive_demand_baselines": (jobs.naive_demand_baselines, forecast.NAIVE_DEMAND_BASELINES_SQL),
     "forecast_baseline_evaluation": (jobs.forecast_baseline_evaluation, forecast.FORECAST_BASELINE_EVALUATION_SQL),
