@@ -28,6 +28,9 @@ class Params:
     boosting_rate: float = 0.06
     interval_z: float = 1.28
     sparse_ratio: float = 0.55
+    # Count the time index from each frame's own first week (training, test and future
+    # rows separately) instead of from the first week overall.
+    restart_time_index: bool = False
     # inventory policy
     service_z: float = 1.6448536  # standard normal quantile at 95 % service
     holding_cost_rate: float = 0.22
