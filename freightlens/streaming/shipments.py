@@ -9,7 +9,7 @@ Per-id state is kept by Spark's state store (RocksDB for large state):
 * `mark_first_records` flags, for every record, whether it is the first
   record ever seen for its shipment_id (ties within a micro-batch broken by
   loaded_at, then content). The ingest keeps only those; the quality monitor
-  counts the others as repeated ids.
+  counts the others as repeated ids. Records without an id bypass the state.
 * `newest_records` emits a record only when it is newer (loaded_at, then
   content) than the one stored for its id; the upsert merges those.
 
@@ -76,10 +76,17 @@ def _first_records(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def mark_first_records(stream: DataFrame) -> DataFrame:
-    """Every record with is_first = 1 if it is the first ever seen for its shipment_id
-    (NULL ids form one group), else 0. State: one flag per id."""
-    return stream.groupBy("shipment_id").applyInPandasWithState(
+    """Every record with is_first = 1 if it is the first ever seen for its shipment_id,
+    else 0. State: one flag per id.
+
+    Records without an id skip the state (they would all share one group, however
+    many there are): each is marked first, so cleaning rejects it into quarantine,
+    and the monitor never counts them as repeated ids.
+    """
+    keyed = stream.where(F.col("shipment_id").isNotNull()).groupBy("shipment_id").applyInPandasWithState(
         _first_records, MARKED_SCHEMA, FIRST_STATE, "append", GroupStateTimeout.NoTimeout)
+    unkeyed = stream.where(F.col("shipment_id").isNull()).withColumn("is_first", F.lit(1).cast("int"))
+    return keyed.unionByName(unkeyed)
 
 
 def _newest_records(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
