@@ -27,8 +27,14 @@ def purchase_order_lead_time_accuracy(purchase_orders: DataFrame) -> DataFrame:
 
 
 def weekly_inventory_position(snapshots: DataFrame) -> DataFrame:
-    """Units on hand and products below reorder point per warehouse and counting week."""
-    return snapshots.distinct().groupBy("snapshot_date", "warehouse_id").agg(
+    """Units on hand and products below reorder point per warehouse and counting week.
+
+    One shuffle: rows are placed by (week, warehouse) first, which already groups
+    them as the duplicate removal, the distinct product count and the aggregation
+    need (a group holds at most one row per product and count).
+    """
+    placed = snapshots.repartition("snapshot_date", "warehouse_id")
+    return placed.distinct().groupBy("snapshot_date", "warehouse_id").agg(
         F.count_distinct("product_id").alias("counted_products"),
         F.sum("inventory_level").cast("bigint").alias("total_units"),
         count_if(F.col("inventory_level") < F.col("reorder_point")).alias("below_reorder_count"),
