@@ -24,7 +24,6 @@ from freightlens.operators import (
     risk,
 )
 from freightlens.plans import stages
-from freightlens.session import ensure_work_dir
 from freightlens.sources import read_feeds
 
 
@@ -329,16 +328,17 @@ def model_time_split(spark: SparkSession, base: str) -> DataFrame:
     return risk.model_time_split(build_model_frame(spark, base), DEFAULT)
 
 
-def late_model_location(spark: SparkSession) -> str:
-    """Where the selected late-delivery model is stored: the session's shared folder."""
-    return f"{ensure_work_dir(spark)}/models/late_delivery"
+def late_model_location(spark: SparkSession, base: str) -> str:
+    """Where the selected late-delivery model of this input is stored (the input's
+    store in the session's shared folder)."""
+    return stages.default_store(spark, base).model("late_delivery")
 
 
 def fit_late_delivery_model(spark: SparkSession, base: str) -> tuple[risk.FittedRiskModel, DataFrame]:
     """Fit both candidates, keep the better one, save it; return it with the model frame."""
     frame = build_model_frame(spark, base)
     fitted = risk.fit_risk_model(frame, DEFAULT)
-    fitted.save(late_model_location(spark))
+    fitted.save(late_model_location(spark, base))
     return fitted, frame
 
 
@@ -359,12 +359,10 @@ def late_model_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def score_open_shipments(spark: SparkSession, base: str) -> DataFrame:
     """Shipments in transit scored by the saved model (trained first if none is stored)."""
-    path = late_model_location(spark)
-    try:
-        fitted = risk.FittedRiskModel.load(spark, path)
-    except Exception:
+    path = late_model_location(spark, base)
+    if not stages.exists(spark, f"{path}/metadata"):
         fit_late_delivery_model(spark, base)
-        fitted = risk.FittedRiskModel.load(spark, path)
+    fitted = risk.FittedRiskModel.load(spark, path)
     return risk.score_open_shipments(fitted, build_model_frame(spark, base))
 
 
