@@ -6,7 +6,7 @@ values. `exact_quantile` uses it only while the column is small; beyond
 that it brackets the answer with ``percentile_approx`` (rank error 1/accuracy,
 a guaranteed bound), narrows the bracket with equal-width histograms (each a
 distributed count per bin) until few rows are left, and ranks those rows.
-Every step is a distributed aggregation; the driver only sees bin counts.
+Every step is a distributed aggregation; the Spark driver only sees bin counts.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ once and every summary reads it back (column pruning keeps each scan to the
 columns that summary needs), which also cuts the lineage between stages.
 
 Row counts come back as one lazy DataFrame (a union of per-table counts,
-answered from Parquet footers); nothing but counts reaches the driver.
+answered from Parquet footers); nothing but counts reaches the Spark driver.
 """
 
 from __future__ import annotations

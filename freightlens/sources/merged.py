@@ -52,7 +52,7 @@ def merge_newest(spark: SparkSession, updates: DataFrame, path: str, version: in
     """Merge `updates` into the table at `path` as `version`, keeping per key the row
     greatest in `order`."""
     upd = updates.withColumn("bucket", key_bucket(key, buckets))
-    # At most `buckets` values come back to the driver.
+    # At most `buckets` values come back to the Spark driver.
     touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
     if not touched:
         return
