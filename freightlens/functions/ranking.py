@@ -6,7 +6,8 @@ approximate quantiles (so each bucket holds about the same number of rows,
 whatever the score distribution), totals each bucket, takes running totals
 over the bucket rows (at most `buckets` of them) and finishes with a window
 partitioned by bucket. Equal scores always share a bucket, so results are
-exact; only the balance between buckets is approximate.
+exact; it is meant for rows with distinct scores (one row per score value).
+`global_row_number` numbers rows that may share a score through a global sort.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.session import ensure_work_dir
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -51,8 +54,26 @@ def descending_prefix(df: DataFrame, score: str, sums: dict[str, Column], order_
     return out.drop("_score", "_bucket", *[f"_v_{k}" for k in sums], *[f"_o_{k}" for k in sums])
 
 
-def global_row_number(df: DataFrame, score: str, tie_break: list[Column], name: str = "row_number",
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """1-based position in the order (score descending, then `tie_break`)."""
-    ranked = descending_prefix(df, score, {"_n": F.lit(1).cast("bigint")}, tie_break, buckets)
-    return ranked.withColumn(name, (F.col("_n_before") + F.lit(1)).cast("int")).drop("_n_before")
+def global_row_number(df: DataFrame, score: str, tie_break: list[Column], name: str = "row_number") -> DataFrame:
+    """1-based position in the order (score descending, then `tie_break`).
+
+    A global sort range-partitions on the whole order key, sampled, so rows
+    sharing one score are spread over partitions by their tie-break. The sorted
+    rows are checkpointed to the shared folder (each row keeps its partition and
+    its place in it, also if an executor is lost), partition sizes are totalled
+    into offsets (one row per partition), and each row's position is its
+    partition's offset plus its place within the partition.
+    """
+    ensure_work_dir(df.sparkSession)
+    ordered = df.orderBy(F.col(score).desc_nulls_last(), *tie_break)
+    marked = ordered.select("*", F.spark_partition_id().alias("_pid"),
+                            F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    sizes = marked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # monotonically_increasing_id holds the partition index above bit 33 and the row's
+    # place in the partition below it.
+    place = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (marked.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + place + F.lit(1)).cast("int"))
+            .drop("_pid", "_mid", "_offset"))

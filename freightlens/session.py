@@ -61,6 +61,8 @@ def ensure_work_dir(spark: SparkSession) -> str:
     """
     found = work_dir(spark)
     if found:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(found)
         return found
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")

@@ -72,9 +72,11 @@ def test_undefined_metrics_are_zero_or_null(spark):
 
 def test_global_row_number_equals_sorted_order(spark):
     rnd = random.Random(3)
-    rows = [(f"s{i:04d}", rnd.choice([0.1, 0.2, 0.3]) if i % 2 else rnd.random()) for i in range(500)]
-    df = spark.createDataFrame(rows, "shipment_id string, p double")
+    # A third of the rows share one score: they must still be numbered by id.
+    rows = [(f"s{i:04d}", 0.5 if i % 3 == 0 else rnd.choice([0.1, 0.2]) if i % 3 == 1 else rnd.random())
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "shipment_id string, p double").repartition(7)
     got = {r.shipment_id: r.rank for r in
-           global_row_number(df, "p", [F.col("shipment_id").asc()], "rank", buckets=16).collect()}
+           global_row_number(df, "p", [F.col("shipment_id").asc()], "rank").collect()}
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert [got[sid] for sid, _ in expected] == list(range(1, len(rows) + 1))
