@@ -7,7 +7,9 @@ the data, like the 0.995 cost cutoff, run that small aggregate first).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT
 from freightlens.operators import (
@@ -268,21 +270,40 @@ def category_demand_sparsity(spark: SparkSession, base: str) -> DataFrame:
     return forecast.category_demand_sparsity(weekly_category_demand(spark, base), DEFAULT)
 
 
-def _fitted_demand(spark: SparkSession, base: str):
+def demand_model_outputs(spark: SparkSession, base: str, refit: bool = False) -> stages.Store:
+    """The input's store holding the fitted weekly demand model and its held-out rows
+    with all three forecasts; reused while the input is unchanged unless `refit`."""
+    store = stages.default_store(spark, base)
+    signature = stages.input_signature(spark, base)
+    marker = f"{store.root}/demand_model_input"
+    if not refit and stages.exists(spark, marker) and spark.read.text(marker).first()[0] == signature:
+        return store
     weekly = weekly_category_demand(spark, base).cache()
-    model, test_rows, first_week = forecast.fit_demand_model(weekly, DEFAULT)
-    scored = forecast.demand_forecast_test_rows(weekly, model, test_rows, DEFAULT)
-    return weekly, model, first_week, scored
+    try:
+        model, test_rows, _ = forecast.fit_demand_model(weekly, DEFAULT)
+        model.write().overwrite().save(store.model("weekly_demand"))
+        stages.write(forecast.demand_forecast_test_rows(weekly, model, test_rows, DEFAULT),
+                     store.table("forecast_test_rows"))
+    finally:
+        weekly.unpersist()
+    spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    return store
 
 
 def demand_forecast_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    _, _, _, scored = _fitted_demand(spark, base)
-    return forecast.demand_forecast_evaluation(scored)
+    """Fit the weekly demand model and compare it with the two baselines on held-out weeks."""
+    store = demand_model_outputs(spark, base, refit=True)
+    return forecast.demand_forecast_evaluation(spark.read.parquet(store.table("forecast_test_rows")))
 
 
 def weekly_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
-    weekly, model, first_week, scored = _fitted_demand(spark, base)
-    return forecast.weekly_demand_forecast(weekly, model, first_week, scored, DEFAULT)
+    """Next weeks' forecast from the stored demand model of this input."""
+    store = demand_model_outputs(spark, base)
+    weekly = weekly_category_demand(spark, base)
+    model = PipelineModel.load(store.model("weekly_demand"))
+    first_week = weekly.agg(F.min("week_start").alias("first_week"))
+    return forecast.weekly_demand_forecast(weekly, model, first_week,
+                                           spark.read.parquet(store.table("forecast_test_rows")), DEFAULT)
 
 
 # ---- inventory policy --------------------------------------------------------------------
@@ -342,19 +363,41 @@ def fit_late_delivery_model(spark: SparkSession, base: str) -> tuple[risk.Fitted
     return fitted, frame
 
 
-def train_late_delivery_model(spark: SparkSession, base: str) -> DataFrame:
-    """Scored test shipments of the selected (and saved) late-delivery model."""
+def late_model_outputs(spark: SparkSession, base: str, refit: bool = False) -> stages.Store:
+    """The input's store holding the fitted late-delivery model, its scored test rows
+    and both candidates' validation scores.
+
+    The fit is reused while the input is unchanged (same feed files, sizes and
+    modification times); `refit` fits again regardless.
+    """
+    store = stages.default_store(spark, base)
+    signature = stages.input_signature(spark, base)
+    marker = f"{store.root}/late_model_input"
+    if not refit and stages.exists(spark, marker) and spark.read.text(marker).first()[0] == signature:
+        return store
     fitted, frame = fit_late_delivery_model(spark, base)
-    return risk.score_test_rows(fitted, frame, DEFAULT)
+    stages.write(risk.score_test_rows(fitted, frame, DEFAULT), store.table("late_delivery_scored_shipments"))
+    stages.write(fitted.selection, store.table("late_model_selection"))
+    spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    return store
+
+
+def _scored_test_rows(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(late_model_outputs(spark, base).table("late_delivery_scored_shipments"))
+
+
+def train_late_delivery_model(spark: SparkSession, base: str) -> DataFrame:
+    """Fit both candidates, keep and save the better one; its scored test shipments."""
+    store = late_model_outputs(spark, base, refit=True)
+    return spark.read.parquet(store.table("late_delivery_scored_shipments"))
 
 
 def late_model_selection(spark: SparkSession, base: str) -> DataFrame:
-    fitted, _ = fit_late_delivery_model(spark, base)
-    return fitted.selection
+    return spark.read.parquet(late_model_outputs(spark, base).table("late_model_selection"))
 
 
 def late_model_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.classification_metrics(train_late_delivery_model(spark, base), risk.LABEL, "late_probability")
+    return metrics.classification_metrics(_scored_test_rows(spark, base), risk.LABEL, "late_probability")
 
 
 def score_open_shipments(spark: SparkSession, base: str) -> DataFrame:
@@ -367,16 +410,16 @@ def score_open_shipments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_risk_by_priority(spark: SparkSession, base: str) -> DataFrame:
-    return risk.late_risk_by_priority(train_late_delivery_model(spark, base))
+    return risk.late_risk_by_priority(_scored_test_rows(spark, base))
 
 
 def late_probability_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return explore.equal_width_histogram(train_late_delivery_model(spark, base), "late_probability",
+    return explore.equal_width_histogram(_scored_test_rows(spark, base), "late_probability",
                                          "priority_level", 40, "shipment_count")
 
 
 def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.approx_ranking_metrics(train_late_delivery_model(spark, base), risk.LABEL, "late_probability")
+    return metrics.approx_ranking_metrics(_scored_test_rows(spark, base), risk.LABEL, "late_probability")
 
 
 # ---- stored stages -----------------------------------------------------------------------

@@ -157,7 +157,7 @@ def table_row_counts(spark: SparkSession, store: Store) -> DataFrame:
     return row_counts(spark, {n: store.table(n) for n in LAYER_NAMES})
 
 
-def _input_signature(spark: SparkSession, base: str) -> str:
+def input_signature(spark: SparkSession, base: str) -> str:
     """Path, size and modification time of every feed file: identifies one input."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -189,7 +189,7 @@ def run_transform_stage(spark: SparkSession, base: str, store: Store, params: Pa
             raise
         feeds = _stored_as_raw(spark, store)
     stages = []
-    signature = _input_signature(spark, base)
+    signature = input_signature(spark, base)
     marker = f"{store.root}/quality/input_signature"
     done = exists(spark, marker) and spark.read.text(marker).first()[0] == signature
     if not done:

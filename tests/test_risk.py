@@ -44,3 +44,15 @@ def test_fit_select_score_and_round_trip(spark, data_root):
     assert diff == 0
     scored.unpersist()
     frame.unpersist()
+
+
+def test_reports_use_the_stored_fit(spark, data_root):
+    from freightlens.operators.metrics import classification_metrics
+    base = os.path.join(data_root, "sf0.001")
+    scored = jobs.train_late_delivery_model(spark, base)
+    expected = classification_metrics(scored, risk.LABEL, "late_probability").first()
+    got = jobs.late_model_metrics(spark, base).first()
+    assert got == expected
+    by_priority = jobs.late_risk_by_priority(spark, base).agg(F.sum("shipment_count")).first()[0]
+    assert by_priority == scored.count()
+    assert sum(r.selected for r in jobs.late_model_selection(spark, base).collect()) == 1
