@@ -40,6 +40,7 @@ from freightlens.operators import (
 )
 from freightlens.session import ensure_work_dir
 from freightlens.sources import FEED_NAMES, MissingFeedsError, read_feeds
+from freightlens.sources.feeds import csv_options
 from freightlens.sources.merged import merge_newest, read_merged
 
 SUMMARY_NAMES = [
@@ -149,7 +150,7 @@ def refresh_analytics_layer(spark: SparkSession, store: Store) -> DataFrame:
     feats = table("shipment_features")
     for name, build in _summary_builders().items():
         write(build(feats, table), store.table(name))
-        table(name).write.mode("overwrite").option("header", True).csv(store.export(name))
+        csv_options(table(name).write.mode("overwrite")).csv(store.export(name))
     return row_counts(spark, {n: store.table(n) for n in LAYER_NAMES})
 
 

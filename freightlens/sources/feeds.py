@@ -27,6 +27,13 @@ class MissingFeedsError(FileNotFoundError):
         super().__init__(f"missing raw feeds in {base}: {', '.join(missing)}")
 
 
+def csv_options(io):
+    """Header row, and text kept exactly: blanks around values are data here. An empty
+    field stands for NULL, so empty text is read back as NULL."""
+    return (io.option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False))
+
+
 def feed_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
@@ -35,7 +42,7 @@ def _read_one(spark: SparkSession, base: str, name: str, fmt: str) -> DataFrame:
     reader = spark.read.schema(FEED_SCHEMAS[name])
     path = feed_path(base, name, fmt)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return csv_options(reader).option("mode", "PERMISSIVE").csv(path)
     return reader.format(fmt).load(path)
 
 
@@ -62,7 +69,7 @@ def write_tables(tables: dict[str, DataFrame], target: str, fmt: str = "parquet"
     for name, frame in tables.items():
         writer = frame.write.mode("overwrite")
         if fmt == "csv":
-            writer.option("header", True).csv(f"{target.rstrip('/')}/{name}")
+            csv_options(writer).csv(f"{target.rstrip('/')}/{name}")
         else:
             writer.format(fmt).save(f"{target.rstrip('/')}/{name}")
 

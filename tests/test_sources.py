@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from freightlens.sources import (
     FEED_NAMES,
@@ -34,3 +35,19 @@ def test_missing_stored_table_reads_empty(spark):
     assert df.count() == 0 and df.schema == FEED_SCHEMAS["routes"]
     with pytest.raises(ValueError):
         require_rows(df, "routes")
+
+
+def test_csv_feeds_round_trip(spark, sf001):
+    from freightlens.sources import write_tables
+    feeds = read_feeds(spark, sf001, ["routes", "shipments"])
+    folder = tempfile.mkdtemp(prefix="csv-feeds-")
+    write_tables(feeds, folder, fmt="csv")
+    again = {name: spark.read.schema(FEED_SCHEMAS[name]).option("header", True)
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .csv(f"{folder}/{name}") for name in feeds}
+    for name, df in feeds.items():
+        assert again[name].schema == df.schema
+        # An empty field is NULL in these files, so empty text comes back as NULL.
+        expected = df.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+                               if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema])
+        assert again[name].exceptAll(expected).count() == 0 and expected.exceptAll(again[name]).count() == 0
