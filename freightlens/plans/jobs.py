@@ -132,7 +132,9 @@ def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, base: str) -> DataFrame:
     feeds = read_feeds(spark, base)
-    report = quality.data_quality_report(feeds, quality.raw_cost_cutoff(feeds["shipments"], DEFAULT))
+    # The summary sums error rules and the outlier count only: no missing-value warnings needed.
+    report = quality.data_quality_report(feeds, quality.raw_cost_cutoff(feeds["shipments"], DEFAULT),
+                                         missing_values=False)
     return quality.data_quality_summary(feeds, report)
 
 
