@@ -250,6 +250,10 @@ FROM shipment_performance_summary GROUP BY priority_level"""))
 SELECT order_month, CAST(row_number() OVER (ORDER BY order_month DESC) AS INTEGER) AS month_rank
 FROM (SELECT DISTINCT order_month FROM shipment_features WHERE order_month IS NOT NULL)
 ORDER BY month_rank LIMIT 6""")
+    q["dashboard_filtered_view"] = features_sql(_over("shipment_performance_summary", """
+SELECT * FROM shipment_performance_summary
+WHERE order_month IN (SELECT DISTINCT order_month FROM shipment_features WHERE order_month IS NOT NULL
+                      ORDER BY order_month DESC LIMIT 6)"""))
     q["average_delay_histogram"] = features_sql(_over("shipment_performance_summary", """
 , r AS (SELECT min(average_delay_days) AS mn, (max(average_delay_days) - min(average_delay_days)) / 20.0 AS width
         FROM shipment_performance_summary WHERE average_delay_days IS NOT NULL),
@@ -298,6 +302,7 @@ LATE_DELIVERY_CORRELATIONS_SQL = _REFERENCE["late_delivery_correlations"]
 DASHBOARD_MONTH_TREND_SQL = _REFERENCE["dashboard_month_trend"]
 DELAY_COST_BY_PRIORITY_SQL = _REFERENCE["delay_cost_by_priority"]
 LATEST_MONTHS_SQL = _REFERENCE["latest_months"]
+DASHBOARD_FILTERED_VIEW_SQL = _REFERENCE["dashboard_filtered_view"]
 AVERAGE_DELAY_HISTOGRAM_SQL = _REFERENCE["average_delay_histogram"]
 TOP_INVENTORY_RISKS_SQL = _REFERENCE["top_inventory_risks"]
 WAREHOUSE_PROCESSING_RANKING_SQL = _REFERENCE["warehouse_processing_ranking"]

@@ -171,11 +171,15 @@ def late_delivery_correlations(spark: SparkSession, base: str) -> DataFrame:
 
 def dashboard_filtered_view(spark: SparkSession, base: str) -> DataFrame:
     """The performance summary restricted to the dashboard's default period (the six
-    latest order months)."""
-    features_df = shipment_features(spark, base)
-    months = [r["order_month"] for r in explore.latest_months(features_df).collect()]
+    latest order months).
+
+    The months stay in the plan as a left-semi join instead of a list fetched by
+    the Spark driver first; `latest_months` holds at most six rows, so broadcasting
+    them is bounded whatever the size of the feeds.
+    """
+    months = explore.latest_months(shipment_features(spark, base)).select("order_month")
     summary = shipment_performance_summary(spark, base)
-    return explore.dashboard_filtered_view(summary, {"order_month": months})
+    return summary.join(F.broadcast(months), "order_month", "left_semi").select(*summary.columns)
 
 
 def dashboard_month_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -53,6 +53,7 @@ CASES = {
     "dashboard_month_trend": (jobs.dashboard_month_trend, explore.DASHBOARD_MONTH_TREND_SQL),
     "delay_cost_by_priority": (jobs.delay_cost_by_priority, explore.DELAY_COST_BY_PRIORITY_SQL),
     "latest_months": (jobs.latest_months, explore.LATEST_MONTHS_SQL),
+    "dashboard_filtered_view": (jobs.dashboard_filtered_view, explore.DASHBOARD_FILTERED_VIEW_SQL),
     "average_delay_histogram": (jobs.average_delay_histogram, explore.AVERAGE_DELAY_HISTOGRAM_SQL),
     "top_inventory_risks": (jobs.top_inventory_risks, explore.TOP_INVENTORY_RISKS_SQL),
     "warehouse_processing_ranking": (jobs.warehouse_processing_ranking, explore.WAREHOUSE_PROCESSING_RANKING_SQL),
