@@ -15,6 +15,7 @@ from freightlens.operators import (
     marts,
     operations,
     quality,
+    risk,
 )
 from freightlens.plans import jobs
 
@@ -24,6 +25,7 @@ CASES = {
                                       cleaning.QUARANTINE_REJECTED_SHIPMENTS_SQL),
     "shipment_features": (jobs.shipment_features, features.SHIPMENT_FEATURES_SQL),
     "build_model_frame": (jobs.build_model_frame, features.BUILD_MODEL_FRAME_SQL),
+    "model_time_split": (jobs.model_time_split, risk.MODEL_TIME_SPLIT_SQL),
     "shipment_performance_summary": (jobs.shipment_performance_summary, marts.SHIPMENT_PERFORMANCE_SUMMARY_SQL),
     "supplier_scorecard": (jobs.supplier_scorecard, marts.SUPPLIER_SCORECARD_SQL),
     "carrier_performance_scorecard": (jobs.carrier_performance_scorecard, marts.CARRIER_PERFORMANCE_SCORECARD_SQL),

@@ -23,6 +23,17 @@ def test_split_clamps_to_month_end(spark):
     assert got == {"a": "test", "b": "test", "c": "validation", "d": "validation", "e": "train"}
 
 
+def test_split_clamps_each_boundary_in_turn(spark):
+    # Latest date May 31: test starts Feb 28, and validation three months before
+    # that, Nov 28 (not Nov 30, which is six months back from May 31).
+    frame = spark.createDataFrame(
+        [("a", dt.date(2025, 5, 31)), ("b", dt.date(2025, 2, 28)), ("c", dt.date(2025, 2, 27)),
+         ("d", dt.date(2024, 11, 28)), ("e", dt.date(2024, 11, 27)), ("f", None)],
+        "shipment_id string, order_date date")
+    got = {r.shipment_id: r.split for r in risk.model_time_split(frame).collect()}
+    assert got == {"a": "test", "b": "test", "c": "validation", "d": "validation", "e": "train"}
+
+
 def test_fit_select_score_and_round_trip(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     frame = jobs.build_model_frame(spark, base).cache()
