@@ -121,3 +121,27 @@ def test_clean_shipments_on_odd_rows(spark, odd_dir):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_matches(job(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.fixture(scope="module")
+def odd_untied_dir(odd_dir, tmp_path_factory) -> str:
+    """The odd table set without the shipment ids whose first load holds differing
+    records, so every downstream result is fixed; NULL ids and repeated rows stay."""
+    import duckdb
+    from compare import FEEDS, duckdb_rows
+    tied = sorted({r[0] for r in duckdb_rows(odd_dir, TIED_IDS_SQL)[1]})
+    out = tmp_path_factory.mktemp("odd_untied")
+    con = duckdb.connect()
+    for name in FEEDS:
+        where = ""
+        if name == "shipments" and tied:
+            where = "WHERE shipment_id IS NULL OR shipment_id NOT IN (" + ", ".join(f"'{t}'" for t in tied) + ")"
+        con.execute(f"COPY (SELECT * FROM read_parquet('{odd_dir}/{name}.parquet') {where}) "
+                    f"TO '{out}/{name}.parquet' (FORMAT PARQUET)")
+    return str(out)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows_without_ties(spark, odd_untied_dir, name):
+    job, sql = CASES[name]
+    assert_matches(job(spark, odd_untied_dir), odd_untied_dir, sql)
