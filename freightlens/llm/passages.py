@@ -72,6 +72,11 @@ def compact_windows(tokens: np.ndarray, least: int) -> list[tuple[int, int, int]
     return found
 
 
+def texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, text in bytes) as the operators below join it; used again by the caller, it is shuffled only once."""
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")).where("doc_id is not null")
+
+
 def windows(docs: DataFrame, min_words: int, hashes: int) -> DataFrame:
     """(token, doc_id, first, last) of all compact windows; first and last are bytes, token ends in its hash function."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +96,7 @@ def windows(docs: DataFrame, min_words: int, hashes: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(owners)),
                                                   *[pa.array(np.concatenate(x).astype(np.int32)) for x in (firsts, lasts)]], ["token", "doc_id", "first", "last"])
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "token long, doc_id long, first int, last int")
+    return docs.mapInArrow(run, "token long, doc_id long, first int, last int")
 
 
 def aligned(own: np.ndarray, other: np.ndarray, order: np.ndarray, similarity: float) -> list[tuple[int, int, int, int, float]]:
@@ -152,7 +157,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     A passage may be listed against several sources. Texts that are NULL or too short have none, nor have rows with a
     NULL doc_id; rows repeated under one doc_id count as one document.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    rows = texts(docs, doc_id, text)
     found = windows(rows, min_words, hashes)
     shared = found.groupBy("token").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("l")).where("source_id < l").drop("l")
     agreed = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("token").bitwiseAND(F.lit(hashes - 1)).cast("int"))))
@@ -177,16 +182,16 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], [c.split()[0] for c in schema.split(", ")])
 
     schema = "doc_id long, start long, end long, n_words long, source_id long, source_start long, source_end long, similarity double"
-    parts = rows.join(pairs, "doc_id").select("doc_id", "first", F.substring("text", F.col("first") + 1, F.col("last") - F.col("first")).alias("part"), "source_id")
-    sources = rows.select(F.col("doc_id").alias("source_id"), "text")
-    both = parts.join(sources, "source_id").select("doc_id", "first", "part", "source_id", "text")
+    parts = rows.join(pairs, "doc_id").select(F.col("doc_id").alias("found_in"), "first", "source_id",
+                                              F.substring("text", F.col("first") + 1, F.col("last") - F.col("first")).alias("part"))
+    # Joined under its own column names, the documents' exchange by doc_id serves both joins.
+    both = parts.join(rows, F.col("source_id") == F.col("doc_id")).select("found_in", "first", "part", "source_id", "text")
     return both.mapInArrow(compare, schema).distinct()
 
 
 def without(text: Column, spans: Column) -> Column:
-    """A text without the given spans, an array of (start, end) in bytes, sorted; they may overlap."""
-    data = text.cast("binary")
+    """A text in bytes without the given spans, an array of (start, end) sorted by start; they may overlap."""
     begin = lambda i: F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda s: s["end"])), F.lit(0))
-    kept = F.transform(spans, lambda s, i: F.substring(data, (begin(i) + 1).cast("int"), F.greatest(s["start"] - begin(i), F.lit(0)).cast("int")).cast("string"))
-    rest = F.substring(data, (begin(F.size(spans)) + 1).cast("int"), F.octet_length(text)).cast("string")
-    return F.concat(F.array_join(kept, ""), rest)
+    piece = lambda start, length: F.substring(text, (start + 1).cast("int"), length.cast("int")).cast("string")
+    kept = F.transform(spans, lambda s, i: piece(begin(i), F.greatest(s["start"] - begin(i), F.lit(0))))
+    return F.concat(F.array_join(kept, ""), piece(begin(F.size(spans)), F.octet_length(text)))
