@@ -83,7 +83,7 @@ def quotas(shards: DataFrame, block: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = WEIGHTS,
-        share: float = 1.5, max_repeats: int = 2, block: int = 16, shard_words: int = 1 << 22, seed: int = 0) -> DataFrame:
+        share: float = 1.5, max_repeats: int = 2, block: int = 16, shard_words: int = 1 << 19, seed: int = 0) -> DataFrame:
     """What the mix takes of every document: doc_id, source, size, source_size, target, taken, whole, parts.
 
     taken: words taken, repeats counted. whole: times the full text is taken; parts: further runs of its words, as
