@@ -3,6 +3,9 @@
 `STAGES` lists the steps in order. Each takes (spark, docs, folder) and returns what it keeps: the columns of the table
 ``documents``, and after the last step the packed pieces. `run` writes each step's result as Parquet to the shared work
 folder before the next one reads it, so a step that fails or loses executors never costs the ones before it.
+
+Documents are told apart by doc_id. Those without one go in every step, and of rows repeated under one doc_id a single one
+stays from the second step on.
 """
 
 from __future__ import annotations
@@ -24,23 +27,23 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     found = language.identify(docs, language.learn_profiles(docs)) \
         .where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)) \
         .select(F.col("doc_id").alias("_id"), "lang_pred").dropDuplicates(["_id"])
-    lang = F.coalesce("lang", "lang_pred").alias("lang")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"])).select(*[lang if c == "lang" else docs[c] for c in docs.columns])
+    return docs.join(found, F.col("doc_id") == F.col("_id")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    kept = simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi")
+    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds too; a document that had nothing else goes."""
     spans = passages.repeated_passages(docs).groupBy(F.col("doc_id").alias("_id")) \
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
-    cut = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(passages.without(F.col("text"), F.col("_spans")))
-    texts = docs.join(spans, docs["doc_id"] == spans["_id"], "left").withColumn("text", cut)
-    return texts.where("_spans is null or text rlike '[^\\\\s]'").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = F.when(F.col("_spans").isNull(), F.col("text").cast("string")).otherwise(passages.without(F.col("text"), F.col("_spans")))
+    kept = passages.texts(docs).join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", cut.alias("text"), "_spans") \
+        .where("_spans is null or text rlike '[^\\\\s]'").withColumn("n_chars", F.length("text").cast("long"))
+    return docs.drop("text", "n_chars").join(kept, "doc_id").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
