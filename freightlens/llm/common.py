@@ -17,6 +17,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def first_rows(df: DataFrame, rows: int) -> DataFrame:
+    """At most `rows` rows, from as few partitions as hold them: a limit within a plan would read from every partition."""
+    return df.sparkSession.createDataFrame(df.limit(rows).collect(), df.schema)
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Components of an undirected graph as rows (node, root), root being the smallest node reachable.
 

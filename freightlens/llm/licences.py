@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.common import stored
+from freightlens.llm.common import first_rows, stored
 
 OTHER = "none"
 #: Usual wordings of each family's notice.
@@ -97,7 +97,7 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")) \
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
     known = spark.createDataFrame(fragments(notices) + [(OTHER, x) for x in contrast or CONTRAST] * 8, "family string, notice string")
-    ordinary = docs.select(F.col(text).alias("text")).limit(sample_docs).select(F.explode(F.split("text", "\n")).alias("notice")) \
+    ordinary = first_rows(docs.select(F.col(text).alias("text")), sample_docs).select(F.explode(F.split("text", "\n")).alias("notice")) \
         .where(~F.col("notice").rlike("(?i)licen[cs]|copyright|public domain|redistribut")).select(F.lit(OTHER).alias("family"), "notice")
     training = stored(known.unionByName(ordinary).select("family", terms(F.col("notice")).alias("terms"), (F.xxhash64("notice") % 5 == 0).alias("held")))
     names = [OTHER, *notices]

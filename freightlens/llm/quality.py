@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.common import WORD, stored
+from freightlens.llm.common import WORD, first_rows, stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -75,9 +75,9 @@ RULES: dict[str, Callable[[], Column]] = {
 }
 
 
-def cascade_order(counted: DataFrame, rules: dict[str, Callable[[], Column]], sample_rows: int) -> list[str]:
-    """Rule names by rejections per second on at most `sample_rows` rows."""
-    sample = stored(counted.limit(sample_rows))
+def cascade_order(counted: DataFrame, rules: dict[str, Callable[[], Column]]) -> list[str]:
+    """Rule names by rejections per second on a sample with the base counts."""
+    sample = stored(counted)
 
     def seconds_and_hits(condition: Column) -> tuple[float, int]:
         began = time.monotonic()
@@ -103,7 +103,7 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: di
     rules = RULES if rules is None else rules
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
-    order = cascade_order(with_base_counts(rows.limit(sample_rows)).where(~failed), rules, sample_rows)
+    order = cascade_order(with_base_counts(first_rows(rows, sample_rows)).where(~failed), rules)
     verdict = F.when(F.col("base_failed"), False)
     for name in order:
         verdict = verdict.when(rules[name](), False)
