@@ -1,12 +1,10 @@
 """Exact quantiles without gathering a column into one task.
 
-Spark's exact ``percentile`` aggregate keeps a value-to-count map of the whole
-column in a single buffer, which does not scale to billions of distinct
-values. `exact_quantile` uses it only while the column is small; beyond
-that it brackets the answer with ``percentile_approx`` (rank error 1/accuracy,
-a guaranteed bound), narrows the bracket with equal-width histograms (each a
-distributed count per bin) until few rows are left, and ranks those rows.
-Every step is a distributed aggregation; the Spark driver only sees bin counts.
+Spark's exact ``percentile`` aggregate keeps a value-to-count map of the whole column in a single buffer, which does not
+scale to billions of distinct values. `exact_quantile` counts the values in equal-width bins instead, keeps the bin that
+holds the wanted rank, and bins again between the smallest and the largest value seen in there, until one value is left.
+Each pass narrows the range by the number of bins, so a few distributed aggregations give the answer for any number of
+rows, and the Spark driver only sees one row per bin.
 """
 
 from __future__ import annotations
@@ -14,102 +12,50 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_COLUMN_ROWS = 2_000_000
-FINAL_BRACKET_ROWS = 200_000
-APPROX_ACCURACY = 10_000
 HISTOGRAM_BINS = 4096
 
 
-def _kth_values(vals: DataFrame, lo: float, hi: float, below: int, ranks: list[int]) -> dict[int, float]:
-    """Values at the given 0-based global ranks, all inside [lo, hi]."""
-    counted = (vals.where((F.col("v") >= lo) & (F.col("v") <= hi))
-               .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
-    # The bracket holds few distinct values here, so one ordered window is bounded.
-    running = counted.withColumn(
-        "upto", F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(below))
-    conds = [((F.col("upto") - F.col("n")) <= r) & (F.col("upto") > r) for r in ranks]
-    hits = running.where(_any(conds))
-    rows = hits.select("v", "n", "upto").collect()
-    out: dict[int, float] = {}
-    for r in ranks:
-        for row in rows:
-            if row["upto"] - row["n"] <= r < row["upto"]:
-                out[r] = float(row["v"])
-    return out
-
-
-def _any(conds):
-    acc = conds[0]
-    for c in conds[1:]:
-        acc = acc | c
-    return acc
-
-
 def exact_quantile(df: DataFrame, column: str, p: float) -> float | None:
     """Linear-interpolated quantile p of the non-NULL values (position p*(n-1)).
 
-    Returns None for an empty column. Triggers Spark jobs; the result is a
-    plain float to be used as a literal in later plans. The single value
-    column is persisted (memory, then disk) while its passes run, so the plan
-    that produces it runs once.
+    Returns None for an empty column. Triggers Spark jobs; the result is a plain float to be used as a literal in later
+    plans. The single value column is persisted (memory, then disk) while its passes run, so the plan that produces it
+    runs once.
     """
-    vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()) \
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _quantile_of(vals, p)
+        n, low, high = values.agg(F.count("*"), F.min("v"), F.max("v")).first()
+        if not n:
+            return None
+        place = p * (n - 1)
+        first = math.floor(place)
+        below, above = _neighbours(values, first, min(first + 1, n - 1), low, high)
+        return below + (place - first) * (above - below)
     finally:
-        vals.unpersist()
-
-
-def _quantile_of(vals: DataFrame, p: float) -> float | None:
-    eps = 3.0 / APPROX_ACCURACY
-    probs = [max(0.0, p - eps), min(1.0, p + eps)]
-    head = vals.agg(F.count(F.lit(1)).alias("n"),
-                    F.percentile_approx("v", probs, APPROX_ACCURACY).alias("br"),
-                    F.min("v").alias("mn"), F.max("v").alias("mx")).first()
-    n = int(head["n"])
-    if n == 0:
-        return None
-    pos = p * (n - 1)
-    k1 = int(math.floor(pos))
-    k2 = min(k1 + 1, n - 1)
-    frac = pos - k1
-    if n <= SMALL_COLUMN_ROWS:
-        value = vals.agg(F.percentile("v", F.lit(p)).alias("q")).first()["q"]
-        return float(value)
-    lo, hi = float(head["br"][0]), float(head["br"][1])
-    stats = vals.agg(F.sum(F.when(F.col("v") < lo, 1).otherwise(0)).alias("below"),
-                     F.sum(F.when((F.col("v") >= lo) & (F.col("v") <= hi), 1).otherwise(0)).alias("inside")).first()
-    below, inside = int(stats["below"] or 0), int(stats["inside"] or 0)
-    if not (below <= k1 and below + inside > k2):
-        lo, hi, below, inside = float(head["mn"]), float(head["mx"]), 0, n
-    while inside > FINAL_BRACKET_ROWS and hi > lo:
-        width = (hi - lo) / HISTOGRAM_BINS
-        binned = vals.where((F.col("v") >= lo) & (F.col("v") <= hi)).select(
-            F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int"),
-                    F.lit(HISTOGRAM_BINS - 1)).alias("b"))
-        counts = sorted((r["b"], r["c"]) for r in binned.groupBy("b").agg(F.count(F.lit(1)).alias("c")).collect())
-        seen = below
-        first_bin = last_bin = None
-        new_below = below
-        for b, c in counts:
-            if first_bin is None and seen + c > k1:
-                first_bin, new_below = b, seen
-            if seen + c > k2:
-                last_bin = b
+        values.unpersist()
+
+
+def _neighbours(values: DataFrame, first: int, second: int, low: float, high: float) -> tuple[float, float]:
+    """The values at two 0-based ranks that are equal or follow each other."""
+    before = 0  # values under `low`
+    while low < high:
+        width = (high - low) / HISTOGRAM_BINS
+        number = F.least(F.floor((F.col("v") - F.lit(low)) / F.lit(width)), F.lit(HISTOGRAM_BINS - 1))
+        bins = values.where(F.col("v").between(low, high)).groupBy(number.alias("bin")) \
+            .agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+        below = None
+        for found in sorted(bins, key=lambda row: row["bin"]):
+            if below is not None:  # the ranks fall into neighbouring bins
+                return below, found["low"]
+            if first < before + found["n"]:
+                if second >= before + found["n"]:
+                    below = found["high"]
+                    continue
+                low, high = found["low"], found["high"]
                 break
-            seen += c
-        new_lo = lo + first_bin * width
-        new_hi = hi if last_bin == HISTOGRAM_BINS - 1 else lo + (last_bin + 1) * width
-        new_inside = sum(c for b, c in counts if first_bin <= b <= last_bin)
-        if new_inside >= inside:
-            break
-        # Bins are half-open [edge, next edge); values equal to the upper edge belong
-        # to the next bin, so the new bracket keeps its upper edge exclusive below.
-        lo, hi, below, inside = new_lo, math.nextafter(new_hi, -math.inf) if last_bin < HISTOGRAM_BINS - 1 else new_hi, new_below, new_inside
-    values = _kth_values(vals, lo, hi, below, sorted({k1, k2}))
-    v1, v2 = values[k1], values[k2]
-    return v1 + frac * (v2 - v1)
+            before += found["n"]
+    return low, low

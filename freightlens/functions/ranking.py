@@ -26,7 +26,7 @@ def quantile_splits(df: DataFrame, score: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(F.col(score).cast("double"), probs, 10 * buckets).alias("q")).first()
     inner = sorted({float(v) for v in (row["q"] or []) if v is not None})
-    return [float("-inf"), *inner, float("inf")]
+    return [float("-inf"), *(inner or [0.0]), float("inf")]
 
 
 def descending_prefix(df: DataFrame, score: str, sums: dict[str, Column], order_within: list[Column] | None = None,

@@ -1,5 +1,4 @@
-"""Exact quantiles: the bracketing path used for large columns equals NumPy's
-linear-interpolated quantile, with ties and outliers."""
+"""Exact quantiles equal NumPy's linear-interpolated ones, whatever the bins."""
 
 from __future__ import annotations
 
@@ -10,20 +9,35 @@ from freightlens.functions import quantiles
 
 
 @pytest.mark.parametrize("p", [0.0, 0.1, 0.5, 0.995, 1.0])
-def test_large_column_path_matches_numpy(spark, monkeypatch, p):
+def test_ties_and_outliers(spark, monkeypatch, p):
     rng = np.random.default_rng(11)
     values = np.concatenate([rng.gamma(2.0, 300.0, 20_000).round(2),   # money with cents: many ties
                              np.full(3_000, 415.5),                      # one heavy value
                              rng.uniform(8_000, 9_000, 40)])             # far outliers
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)] * 5, "shipping_cost double")
-    monkeypatch.setattr(quantiles, "SMALL_COLUMN_ROWS", 0)
-    monkeypatch.setattr(quantiles, "FINAL_BRACKET_ROWS", 50)
-    monkeypatch.setattr(quantiles, "HISTOGRAM_BINS", 16)
-    got = quantiles.exact_quantile(df, "shipping_cost", p)
-    assert got == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-9)
+    for bins in (3, 16, 4096):
+        monkeypatch.setattr(quantiles, "HISTOGRAM_BINS", bins)
+        assert quantiles.exact_quantile(df, "shipping_cost", p) == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-9)
 
 
-def test_small_column_path_and_empty(spark):
+def test_random_columns_of_cents(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    for _ in range(25):
+        values = rng.gamma(2.0, 160.0, int(rng.integers(1, 4000))).round(2)
+        df = spark.createDataFrame([(float(v),) for v in values], "v double")
+        monkeypatch.setattr(quantiles, "HISTOGRAM_BINS", int(rng.choice([2, 7, 50, 999])))
+        p = float(rng.choice([0.3, 0.5, 0.995, rng.random()]))
+        assert quantiles.exact_quantile(df, "v", p) == pytest.approx(float(np.quantile(values, p)), rel=1e-12)
+
+
+def test_neighbouring_ranks_in_distant_bins(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "HISTOGRAM_BINS", 50)
+    df = spark.createDataFrame([(1.0,), (2.0,), (1e6,), (1e6 + 1,)], "v double")
+    assert quantiles.exact_quantile(df, "v", 0.5) == (2.0 + 1e6) / 2
+
+
+def test_small_and_empty_columns(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (None,)], "v double")
     assert quantiles.exact_quantile(df, "v", 0.5) == 2.0
+    assert quantiles.exact_quantile(df.where("v = 4"), "v", 0.3) == 4.0
     assert quantiles.exact_quantile(df.where("v > 10"), "v", 0.5) is None
