@@ -158,39 +158,34 @@ def table_row_counts(spark: SparkSession, store: Store) -> DataFrame:
     return row_counts(spark, {n: store.table(n) for n in LAYER_NAMES})
 
 
-def input_signature(spark: SparkSession, base: str) -> str:
-    """Path, size and modification time of every feed file: identifies one input."""
+def input_signature(spark: SparkSession, base: str, params: Params = DEFAULT) -> str:
+    """Identifies one input: path, size and modification time of every feed file, subfolders included, and the parameters."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in FEED_NAMES:
         path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            status = fs.getFileStatus(path)
-            parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join([base, *parts]).encode()).hexdigest()
-
-
-def _stored_as_raw(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
-    """Stored cleaned tables in the raw feeds' shapes (dates back to text)."""
-    table = stored_tables(spark, store)
-    shipments = table("shipments").select(*[
-        F.date_format(c, "yyyy-MM-dd").alias(c) if c in cleaning.DATE_COLUMNS else F.col(c)
-        for c in cleaning.RAW_COLUMNS])
-    return {"shipments": shipments, **{n: table(n) for n in FEED_NAMES if n != "shipments"}}
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files and files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join([base, repr(params), *sorted(parts)]).encode()).hexdigest()
 
 
 def run_transform_stage(spark: SparkSession, base: str, store: Store, params: Params = DEFAULT) -> DataFrame:
-    """Validate, clean, store, build features and summaries, export; report counts and stages."""
+    """Validate, clean, store, build features and summaries, export; report counts and the stages that ran.
+
+    Without any raw feed, the stored cleaned tables stay as they are and only what follows from them is built anew.
+    """
     try:
         feeds = read_feeds(spark, base)
     except MissingFeedsError as exc:
-        if len(exc.missing) < len(FEED_NAMES):
+        if len(exc.missing) < len(FEED_NAMES) or not all(exists(spark, store.table(n)) for n in FEED_NAMES):
             raise
-        feeds = _stored_as_raw(spark, store)
+        return refresh_analytics_layer(spark, store).unionByName(stage_rows(spark, ["shipment_features", "refresh_analytics_layer"]))
     stages = []
-    signature = input_signature(spark, base)
+    signature = input_signature(spark, base, params)
     marker = f"{store.root}/quality/input_signature"
     done = exists(spark, marker) and spark.read.text(marker).first()[0] == signature
     if not done:

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from freightlens.config import Params
 from freightlens.plans import stages
 from freightlens.sources import read_feeds
 
@@ -33,6 +34,26 @@ def test_transform_rerun_and_exports(spark, data_root):
     assert optimized.inventory_recommendations > 0 and optimized.allocation_options > 0
 
 
+def test_transform_without_feeds_leaves_the_stored_tables_alone(spark, data_root, tmp_path):
+    store = stages.Store(str(tmp_path / "store"))
+    stages.run_transform_stage(spark, os.path.join(data_root, "sf0.001"), store)
+    base = {n: sorted(map(str, spark.read.parquet(store.table(n)).collect())) for n in stages.FEED_NAMES}
+    runs = [_counts(stages.run_transform_stage(spark, str(tmp_path / "no_feeds"), store)) for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert base == {n: sorted(map(str, spark.read.parquet(store.table(n)).collect())) for n in stages.FEED_NAMES}
+
+
+def test_signature_sees_files_in_subfolders_and_parameters(spark, tmp_path):
+    part = tmp_path / "shipments.parquet" / "day=1"
+    part.mkdir(parents=True)
+    (part / "a.parquet").write_bytes(b"one")
+    first = stages.input_signature(spark, str(tmp_path))
+    assert first == stages.input_signature(spark, str(tmp_path))
+    assert first != stages.input_signature(spark, str(tmp_path), Params(horizon_weeks=3))
+    (part / "a.parquet").write_bytes(b"three")
+    assert first != stages.input_signature(spark, str(tmp_path))
+
+
 def test_incremental_merge_in_parts_equals_one_merge(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     raw = read_feeds(spark, base, ["shipments"])["shipments"]
