@@ -91,9 +91,14 @@ def approx_delay_quantiles(features: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def late_delivery_correlations(features: DataFrame) -> DataFrame:
-    """Pearson correlation of the late flag with each operational variable."""
-    agg = features.agg(*[F.corr(F.col("late_delivery_flag").cast("double"), F.col(c).cast("double")).alias(c)
-                         for c in CORRELATION_VARIABLES])
+    """Pearson correlation of the late flag with each operational variable; NULL where either does not vary."""
+    def correlation(c: str) -> Column:
+        late, other = F.col("late_delivery_flag").cast("double"), F.col(c).cast("double")
+        both = late.isNotNull() & other.isNotNull()
+        spread = F.stddev_pop(F.when(both, late)) * F.stddev_pop(F.when(both, other))
+        return F.try_divide(F.covar_pop(late, other), spread)
+
+    agg = features.agg(*[correlation(c).alias(c) for c in CORRELATION_VARIABLES])
     args = ", ".join(f"'{c}', `{c}`" for c in CORRELATION_VARIABLES)
     return (agg.selectExpr(f"stack({len(CORRELATION_VARIABLES)}, {args}) AS (variable, correlation)")
             .orderBy(F.col("correlation").desc_nulls_last()))

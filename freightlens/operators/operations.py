@@ -84,9 +84,9 @@ def order_fulfillment_status(orders: DataFrame, clean: DataFrame) -> DataFrame:
 def carrier_mode_weekly_reliability(clean: DataFrame, trailing_weeks: int = 4) -> DataFrame:
     """Weekly on-time rate per carrier and transport mode, with the shipment-weighted
     on-time rate of the trailing observed weeks (weeks without shipments are not
-    filled). The window runs over one carrier-mode's weekly rows."""
+    filled). Only delivered shipments count: one still under way is neither late nor on time. The window runs over one carrier-mode's weekly rows."""
     weekly = (clean.where(F.col("carrier").isNotNull() & F.col("transport_mode").isNotNull()
-                          & F.col("order_date").isNotNull())
+                          & F.col("order_date").isNotNull() & F.col("actual_delivery_date").isNotNull())
               .groupBy("carrier", "transport_mode", week_start("order_date").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("shipment_count"),
                    count_if(F.col("late_delivery_flag") == 0).alias("on_time_count")))
@@ -176,7 +176,7 @@ WITH w AS (
   SELECT carrier, transport_mode, CAST(date_trunc('week', order_date) AS DATE) AS week_start,
     count(*) AS shipment_count, count(*) FILTER (WHERE late_delivery_flag = 0) AS on_time_count
   FROM clean_shipments
-  WHERE carrier IS NOT NULL AND transport_mode IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL)
+  WHERE carrier IS NOT NULL AND transport_mode IS NOT NULL AND order_date IS NOT NULL AND actual_delivery_date IS NOT NULL GROUP BY ALL)
 SELECT carrier, transport_mode, week_start, shipment_count, on_time_count / shipment_count AS on_time_rate,
   sum(on_time_count) OVER t / sum(shipment_count) OVER t AS trailing_on_time_rate
 FROM w WINDOW t AS (PARTITION BY carrier, transport_mode ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"""),

@@ -169,16 +169,18 @@ def late_delivery_correlations(spark: SparkSession, base: str) -> DataFrame:
     return explore.late_delivery_correlations(shipment_features(spark, base))
 
 
-def dashboard_filtered_view(spark: SparkSession, base: str) -> DataFrame:
-    """The performance summary restricted to the dashboard's default period (the six
-    latest order months).
+def dashboard_filtered_view(spark: SparkSession, base: str, filters: dict[str, list[str]] | None = None) -> DataFrame:
+    """The performance summary restricted by value lists per column, or without any to the dashboard's default period
+    (the six latest order months).
 
     The months stay in the plan as a left-semi join instead of a list fetched by
     the Spark driver first; `latest_months` holds at most six rows, so broadcasting
     them is bounded whatever the size of the feeds.
     """
-    months = explore.latest_months(shipment_features(spark, base)).select("order_month")
     summary = shipment_performance_summary(spark, base)
+    if filters is not None:
+        return explore.dashboard_filtered_view(summary, filters)
+    months = explore.latest_months(shipment_features(spark, base)).select("order_month")
     return summary.join(F.broadcast(months), "order_month", "left_semi").select(*summary.columns)
 
 
@@ -312,6 +314,12 @@ def weekly_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
                                            spark.read.parquet(store.table("forecast_test_rows")), DEFAULT)
 
 
+def forecast_for_category(spark: SparkSession, base: str, category: str | None = None) -> DataFrame:
+    """One category's rows of the weekly forecast; the first category by name if none is given."""
+    rows = weekly_demand_forecast(spark, base)
+    return forecast.forecast_for_category(rows, category)
+
+
 # ---- inventory policy --------------------------------------------------------------------
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from freightlens.operators import explore
 from freightlens.operators.explore import dashboard_filtered_view, equal_width_histogram
 
 
@@ -25,3 +26,9 @@ def test_histogram_edges_and_single_value(spark):
     same = spark.createDataFrame([("A", 1.5), ("B", 1.5)], "g string, v double")
     out = equal_width_histogram(same, "v", "g", 40, "n").collect()
     assert {(r.g, r.bin_index, r.n) for r in out} == {("A", 0, 1), ("B", 0, 1)}
+
+
+def test_correlation_without_variance_is_null(spark):
+    rows = [tuple([0] + [float(i + k) for k in range(len(explore.CORRELATION_VARIABLES) - 1)]) for i in range(5)]
+    frame = spark.createDataFrame(rows, explore.CORRELATION_VARIABLES)
+    assert [r.correlation for r in explore.late_delivery_correlations(frame).collect()] == [None] * len(rows[0])

@@ -80,3 +80,9 @@ def test_global_row_number_equals_sorted_order(spark):
            global_row_number(df, "p", [F.col("shipment_id").asc()], "rank").collect()}
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert [got[sid] for sid, _ in expected] == list(range(1, len(rows) + 1))
+
+
+def test_metrics_of_no_rows(spark):
+    empty = spark.createDataFrame([], "late int, p double")
+    row = classification_metrics(empty, "late", "p").first()
+    assert (row.accuracy, row.precision, row.recall, row.f1, row.roc_auc, row.average_precision) == (0, 0, 0, 0, None, None)
