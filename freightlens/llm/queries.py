@@ -70,6 +70,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_captures(table(spark, folder, "pages"), path)
     captures = warc.assemble(warc.read_records(spark, path, payloads=False)).withColumn("page_id", warc.page_of(F.col("metadata")))
     responses = captures.where("type = 'response'").select(F.col("record_id").alias("origin"), F.col("page_id").alias("origin_page"))
-    return captures.join(responses, captures["refers_to"] == responses["origin"], "left").select(
-        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("origin_page").alias("refers_to"),
+    return captures.join(responses, F.coalesce("refers_to", "record_id") == F.col("origin"), "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.when(F.col("type") == "revisit", F.col("origin_page")).alias("refers_to"),
         "uri", "request", "metadata")

@@ -135,7 +135,8 @@ def assemble(records: DataFrame) -> DataFrame:
                                 F.array_sort(F.collect_set(F.when(F.col("other.type") == "metadata", F.col("other")))).alias("metadata"))
     origin = captures.where("type <> 'revisit'").select(F.col("record_id").alias("origin"), *[F.col(c).alias(f"o_{c}") for c in
                                                         ("payload_bytes", "payload_digest", "payload")])
-    full = captures.join(origin, captures["refers_to"] == origin["origin"], "left").select(
+    # A response counts as its own origin: NULL keys would all meet in one task.
+    full = captures.join(origin, F.coalesce("refers_to", "record_id") == F.col("origin"), "left").select(
         "record_id", "type", "refers_to", "uri", "date", *[F.coalesce(f"o_{c}", c).alias(c) for c in ("payload_bytes", "payload_digest", "payload")])
     return full.join(joined, full["record_id"] == joined["capture"], "left").drop("capture")
 

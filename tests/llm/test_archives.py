@@ -7,7 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from freightlens.llm import warc
+from freightlens.llm import queries, warc
 
 
 def test_pages_come_back_as_captures(spark, tmp_path):
@@ -36,3 +36,10 @@ def test_damaged_archives_are_reported():
         list(warc.parse(b"<html>"))
     with pytest.raises(ValueError, match="ends before"):
         list(warc.parse(b"WARC/1.1\r\nContent-Length: 10\r\n\r\nabc"))
+
+
+def test_query_names_the_page_referred_to(spark, tmp_path):
+    pages = [(1, "u", "a" * 100), (2, "u", "b" * 100), (3, "u", "a" * 100), (4, "u", "short"), (5, "u", "short")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in queries.archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {1: ("response", None, 100), 2: ("response", None, 100), 3: ("revisit", 1, 100), 4: ("response", None, 5), 5: ("response", None, 5)}
