@@ -128,8 +128,12 @@ def _batch_folder(root: str, batch_id: int) -> str:
 
 
 def start_ingest(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
-                 files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Append cleaned first records to `target` and rejected ones to `quarantine`."""
+                 files_per_trigger: int | None = None, available_now: bool = True, kpis: str | None = None) -> StreamingQuery:
+    """Append cleaned first records to `target` and rejected ones to `quarantine`.
+
+    With `kpis`, each batch's delivery figures per day and carrier are stored there too, for `read_daily_kpis`. A batch
+    that runs again after a failure replaces all it had written.
+    """
     kept = mark_first_records(read_shipment_stream(spark, source, files_per_trigger)) \
         .where(F.col("is_first") == 1)
 
@@ -138,6 +142,8 @@ def start_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
         clean, rejected_rows = stream_clean_rows(batch)
         clean.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
         rejected_rows.write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+        if kpis:
+            daily_kpi_columns(clean).write.mode("overwrite").parquet(_batch_folder(kpis, batch_id))
         batch.unpersist()
 
     writer = kept.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -176,7 +182,7 @@ def read_upserted(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_running_table(spark: SparkSession, target: str) -> DataFrame:
-    """Latest version of a running aggregate (daily KPIs, hourly monitor)."""
+    """Latest version of a running aggregate (the hourly monitor)."""
     return latest_version(spark, target)
 
 
@@ -190,25 +196,14 @@ def daily_kpi_columns(rows: DataFrame) -> DataFrame:
         F.sum("shipping_cost").alias("total_shipping_cost"))
 
 
-def start_daily_kpis(spark: SparkSession, ingest_target: str, target: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Running KPIs per (order_date, carrier) over rows the ingest appends.
+def read_daily_kpis(spark: SparkSession, kpis: str) -> DataFrame:
+    """Running KPIs per (order_date, carrier) over all rows the ingest has appended.
 
-    A streaming aggregation in complete mode: its state is one row per day and
-    carrier, so it stays small however many shipments pass; late records update
-    their day's row. Each trigger stores the whole table as a new version.
+    Each batch left one row per day and carrier it touched; late records add to their day.
     """
-    schema = StructType([f for f in spark.read.parquet(ingest_target).schema.fields if f.name != "batch"])
-    rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(ingest_target)
-    kpis = daily_kpi_columns(rows)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, target, batch_id)
-
-    writer = kpis.writeStream.outputMode("complete").foreachBatch(write_batch) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return read_appended(spark, kpis).groupBy("order_date", "carrier").agg(
+        F.sum("shipment_count").cast("bigint").alias("shipment_count"), F.sum("late_count").cast("bigint").alias("late_count"),
+        F.sum("total_shipping_cost").alias("total_shipping_cost"))
 
 
 def quality_flags(marked: DataFrame) -> DataFrame:
