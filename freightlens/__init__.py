@@ -10,4 +10,7 @@ the whole chain and Spark distributes it.
 
 from freightlens.config import Params
 
+#: Part of the key under which derived tables are stored: raise it when a job computes something else.
+__version__ = "0.2.0"
+
 __all__ = ["Params"]

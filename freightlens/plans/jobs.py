@@ -3,6 +3,11 @@
 A job reads the raw feeds it needs with their declared schemas and composes
 the operators; it returns a lazy DataFrame (jobs whose parameters depend on
 the data, like the 0.995 cost cutoff, run that small aggregate first).
+
+Shipments are cleaned once per input: the first job that needs them stores the
+feature table in the session's shared folder, and all jobs read their columns
+from it until the shipment feed changes. The quality report and the quarantine
+table are stored likewise.
 """
 
 from __future__ import annotations
@@ -35,17 +40,19 @@ def _feeds(spark: SparkSession, base: str, *names: str) -> dict[str, DataFrame]:
 
 def clean_shipments(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated, repaired, screened and capped shipments."""
-    return cleaning.clean_shipments(_feeds(spark, base, "shipments")["shipments"], DEFAULT)
+    return shipment_features(spark, base).select(*cleaning.CLEAN_COLUMNS)
 
 
 def shipment_features(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned shipments with calendar, transit, delay, unit-cost and cost-impact features."""
-    return features.shipment_features(clean_shipments(spark, base))
+    return stages.stored_once(spark, base, "shipment_features", lambda: features.shipment_features(
+        cleaning.clean_shipments(_feeds(spark, base, "shipments")["shipments"], DEFAULT)), feeds=["shipments"])
 
 
 def quarantine_rejected_shipments(spark: SparkSession, base: str) -> DataFrame:
     """Raw records that cleaning drops, each with every rule it breaks."""
-    return cleaning.quarantine_rejected_shipments(_feeds(spark, base, "shipments")["shipments"])
+    return stages.stored_once(spark, base, "rejected_shipments", lambda: cleaning.quarantine_rejected_shipments(
+        _feeds(spark, base, "shipments")["shipments"]), feeds=["shipments"])
 
 
 def shipment_performance_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -126,16 +133,15 @@ def approx_shipping_cost_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
-    feeds = read_feeds(spark, base)
-    return quality.data_quality_report(feeds, quality.raw_cost_cutoff(feeds["shipments"], DEFAULT))
+    def build() -> DataFrame:
+        feeds = read_feeds(spark, base)
+        return quality.data_quality_report(feeds, quality.raw_cost_cutoff(feeds["shipments"], DEFAULT))
+
+    return stages.stored_once(spark, base, "data_quality_report", build)
 
 
 def data_quality_summary(spark: SparkSession, base: str) -> DataFrame:
-    feeds = read_feeds(spark, base)
-    # The summary sums error rules and the outlier count only: no missing-value warnings needed.
-    report = quality.data_quality_report(feeds, quality.raw_cost_cutoff(feeds["shipments"], DEFAULT),
-                                         missing_values=False)
-    return quality.data_quality_summary(feeds, report)
+    return quality.data_quality_summary(read_feeds(spark, base), data_quality_report(spark, base))
 
 
 def top_quality_issues(spark: SparkSession, base: str) -> DataFrame:
@@ -415,12 +421,14 @@ def late_model_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_open_shipments(spark: SparkSession, base: str) -> DataFrame:
-    """Shipments in transit scored by the saved model (trained first if none is stored)."""
+    """Shipments in transit scored by the saved model (trained first if none is stored); the scores are stored too."""
     path = late_model_location(spark, base)
     if not stages.exists(spark, f"{path}/metadata"):
         fit_late_delivery_model(spark, base)
     fitted = risk.FittedRiskModel.load(spark, path)
-    return risk.score_open_shipments(fitted, build_model_frame(spark, base))
+    scores = stages.default_store(spark, base).table("open_shipment_scores")
+    stages.write(risk.score_open_shipments(fitted, build_model_frame(spark, base)), scores)
+    return spark.read.parquet(scores)
 
 
 def late_risk_by_priority(spark: SparkSession, base: str) -> DataFrame:

@@ -19,10 +19,12 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens import __version__
 from freightlens.config import DEFAULT, Params
 from freightlens.functions.exprs import combine_rows
 from freightlens.functions.quantiles import exact_quantile
@@ -158,19 +160,43 @@ def table_row_counts(spark: SparkSession, store: Store) -> DataFrame:
     return row_counts(spark, {n: store.table(n) for n in LAYER_NAMES})
 
 
-def input_signature(spark: SparkSession, base: str, params: Params = DEFAULT) -> str:
-    """Identifies one input: path, size and modification time of every feed file, subfolders included, and the parameters."""
+def input_signature(spark: SparkSession, base: str, params: Params = DEFAULT, feeds: list[str] = FEED_NAMES) -> str:
+    """Identifies one input: path, size and modification time of every feed file, subfolders included, the parameters
+    and the library's version."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
-    for name in FEED_NAMES:
+    for name in feeds:
         path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
         files = fs.listFiles(path, True) if fs.exists(path) else None
         while files and files.hasNext():
             status = files.next()
             parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join([base, repr(params), *sorted(parts)]).encode()).hexdigest()
+    return hashlib.sha1("|".join([__version__, base, repr(params), *sorted(parts)]).encode()).hexdigest()
+
+
+def completed_version(spark: SparkSession, folder: str) -> str | None:
+    """A completely written table among the subfolders of `folder`."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
+    return next((f"{folder}/{name}" for name in names if exists(spark, f"{folder}/{name}")), None)
+
+
+def stored_once(spark: SparkSession, base: str, name: str, build: Callable[[], DataFrame], params: Params = DEFAULT,
+                feeds: list[str] = FEED_NAMES) -> DataFrame:
+    """The table `name` derived from this input: built and stored on first use, then read until one of `feeds` or the
+    parameters change.
+
+    Each attempt writes a new folder, so one that fails or runs at the same time harms no reader.
+    """
+    versions = f"{default_store(spark, base).root}/derived/{name}/{input_signature(spark, base, params, feeds)}"
+    found = completed_version(spark, versions)
+    if not found:
+        found = f"{versions}/{uuid4()}"
+        build().write.parquet(found)
+    return spark.read.parquet(found)
 
 
 def run_transform_stage(spark: SparkSession, base: str, store: Store, params: Params = DEFAULT) -> DataFrame:
