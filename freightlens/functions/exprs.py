@@ -79,11 +79,6 @@ def fraction(cond: Column) -> Column:
     return F.avg(flag(cond).cast("double"))
 
 
-def in_domain(c: str | Column, values: list[str]) -> Column:
-    """True when the text is exactly one of the values; NULL gives NULL."""
-    return col_(c).isin(values)
-
-
 def scalar(one_row: DataFrame, column: str) -> Column:
     """A column of a one-row aggregate as a scalar subquery: computed once and used
     as a value in another plan, without joining the two."""

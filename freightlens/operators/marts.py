@@ -238,30 +238,6 @@ def executive_kpi_summary(features: DataFrame) -> DataFrame:
     )
 
 
-SUMMARY_TABLES = (
-    "shipment_performance_summary", "supplier_scorecard", "carrier_performance_scorecard",
-    "route_performance_summary", "warehouse_utilization_summary", "product_demand_summary",
-    "inventory_risk_summary", "monthly_logistics_cost_summary",
-    "late_delivery_root_cause_summary", "executive_kpi_summary",
-)
-
-
-def summary_tables(features: DataFrame, base: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All ten summary tables from one feature table and the reference feeds."""
-    return {
-        "shipment_performance_summary": shipment_performance_summary(features, base["products"], base["customers"]),
-        "supplier_scorecard": supplier_scorecard(features, base["suppliers"]),
-        "carrier_performance_scorecard": carrier_performance_scorecard(features),
-        "route_performance_summary": route_performance_summary(features, base["routes"]),
-        "warehouse_utilization_summary": warehouse_utilization_summary(features, base["warehouses"]),
-        "product_demand_summary": product_demand_summary(features, base["products"]),
-        "inventory_risk_summary": inventory_risk_summary(features),
-        "monthly_logistics_cost_summary": monthly_logistics_cost_summary(features),
-        "late_delivery_root_cause_summary": late_delivery_root_cause_summary(features),
-        "executive_kpi_summary": executive_kpi_summary(features),
-    }
-
-
 # Reference SQL (DuckDB) of each summary table: a SELECT over `shipment_features`; the
 # *_SQL forms below prepend the cleaning and feature expressions over the raw feeds.
 EXECUTIVE_KPI_SUMMARY_SELECT = """

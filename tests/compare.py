@@ -22,8 +22,6 @@ def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return None
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, (list, tuple)):
@@ -41,6 +39,8 @@ def _same(a, b, rel: float) -> bool:
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (float, int)) and isinstance(b, (float, int)):
+        if math.isnan(a) or math.isnan(b):  # equal to each other, unlike NULL
+            return math.isnan(a) and math.isnan(b)
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
     if isinstance(a, dt.datetime) != isinstance(b, dt.datetime) and isinstance(a, dt.date) and isinstance(b, dt.date):
         return (a.date() if isinstance(a, dt.datetime) else a) == (b.date() if isinstance(b, dt.datetime) else b)

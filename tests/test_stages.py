@@ -6,10 +6,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from freightlens.config import Params
-from freightlens.plans import stages
+from freightlens.plans import jobs, stages
 from freightlens.sources import read_feeds
 
 
@@ -54,6 +55,51 @@ def test_signature_sees_files_in_subfolders_and_parameters(spark, tmp_path):
     assert first != stages.input_signature(spark, str(tmp_path))
 
 
+def test_derived_table_is_built_once_per_state_of_its_feeds(spark, tmp_path):
+    feed = tmp_path / "shipments.parquet" / "day=1"
+    feed.mkdir(parents=True)
+    (feed / "a.parquet").write_bytes(b"one")
+    built = []
+
+    def build():
+        built.append(len(built))
+        return spark.range(len(built))
+
+    def rows(**options):
+        return stages.stored_once(spark, str(tmp_path), "numbers", build, feeds=["shipments"], **options).count()
+
+    assert [rows(), rows()] == [1, 1]
+    (tmp_path / "routes.parquet").write_bytes(b"another feed")
+    assert rows() == 1
+    (feed / "a.parquet").write_bytes(b"three")
+    assert rows() == 2
+    assert rows(params=Params(outlier_quantile=0.9)) == 3 and len(built) == 3
+
+
+def test_derived_table_of_a_failed_attempt_is_not_read(spark, tmp_path):
+    def fail():
+        return spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+
+    with pytest.raises(Exception, match="stop"):
+        stages.stored_once(spark, str(tmp_path), "numbers", fail)
+    assert stages.stored_once(spark, str(tmp_path), "numbers", lambda: spark.range(4)).count() == 4
+
+
+def test_summaries_scan_stored_features_without_cleaning_again(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    report = jobs.carrier_performance_scorecard(spark, base)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "shipment_id" not in plan
+    assert report.inputFiles() and all("/shipment_features/" in f for f in report.inputFiles())
+
+
+def test_counts_of_the_stored_layer_build_it_first(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    counts = _counts(jobs.table_row_counts(spark, base))
+    assert set(counts) == set(stages.LAYER_NAMES)
+    assert counts["shipments"] == counts["shipment_features"] == jobs.clean_shipments(spark, base).count()
+
+
 def test_incremental_merge_in_parts_equals_one_merge(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     raw = read_feeds(spark, base, ["shipments"])["shipments"]
