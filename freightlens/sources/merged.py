@@ -24,9 +24,11 @@ from freightlens.functions.joins import BROADCAST_LIMIT_BYTES, estimated_size
 MERGE_BUCKETS = 64
 
 
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+def has_versions(spark: SparkSession, path: str) -> bool:
+    """Whether any version of the table at `path` is stored (its partition folders exist)."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any("=" in status.getPath().getName() for status in fs.listStatus(folder))
 
 
 def key_bucket(key: str, buckets: int = MERGE_BUCKETS) -> F.Column:
@@ -79,15 +81,10 @@ def merge_newest(spark: SparkSession, updates: DataFrame, path: str, version: in
         touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
         if not touched:
             return
-        try:
-            current = read_current(spark, path, version, touched).drop("v")
-        except Exception as exc:
-            if not _missing(exc):
-                raise
-            current = None
-        if current is None:
+        if not has_versions(spark, path):
             merged = upd
         else:
+            current = read_current(spark, path, version, touched).drop("v")
             marks = [f"_u_{c}" for c in order]
             probe = upd.select(key, *[F.col(c).alias(m) for c, m in zip(order, marks)])
             # Every key set below is a subset of the update keys: broadcast them all when

@@ -4,14 +4,12 @@ Shipment records land as Parquet files in a folder; each job reads that
 folder as a stream with the declared raw schema and runs until the files
 present are processed (``availableNow``), or continuously if asked.
 
-Per-id state is kept by Spark's state store (RocksDB for large state):
-
-* `mark_first_records` flags, for every record, whether it is the first
-  record ever seen for its shipment_id (ties within a micro-batch broken by
-  loaded_at, then content). The ingest keeps only those; the quality monitor
-  counts the others as repeated ids. Records without an id bypass the state.
-* `newest_records` emits a record only when it is newer (loaded_at, then
-  content) than the one stored for its id; the upsert merges those.
+`mark_first_records` flags, for every record, whether it is the first record
+ever seen for its shipment_id (ties within a micro-batch broken by loaded_at,
+then content), with one flag per id in Spark's state store (RocksDB). The
+ingest keeps only those; the quality monitor counts the others as repeated
+ids. Records without an id bypass the state. The upsert needs no state: its
+merge keeps the newest of stored and arriving records.
 
 Sinks are written with ``foreachBatch`` into one folder per micro-batch id
 (or one version per batch id for merged tables), with overwrite: a batch
@@ -44,7 +42,7 @@ from freightlens.operators.cleaning import (
     repair_and_parse,
     recompute_status,
 )
-from freightlens.sources.merged import latest_version, merge_newest, read_current, write_version
+from freightlens.sources.merged import has_versions, latest_version, merge_newest, read_current, write_version
 from freightlens.sources.schemas import SHIPMENTS
 
 # Stateful functions run in Python workers; ship this module's code with the tasks.
@@ -53,7 +51,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MARKED_SCHEMA = StructType([*SHIPMENTS.fields, StructField("record_key", LongType()),
                             StructField("is_first", IntegerType())])
 FIRST_STATE = "seen boolean"
-NEWEST_STATE = "loaded_at timestamp_ntz, record_key long"
 
 
 def read_shipment_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -89,28 +86,6 @@ def mark_first_records(stream: DataFrame) -> DataFrame:
     return keyed.unionByName(unkeyed)
 
 
-def _newest_records(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["loaded_at", "record_key"], kind="mergesort")
-    best = pdf.iloc[[-1]].copy()
-    loaded, rkey = best["loaded_at"].iloc[0], int(best["record_key"].iloc[0])
-    if state.exists:
-        old_loaded, old_key = state.get
-        if (pd.Timestamp(loaded), rkey) <= (pd.Timestamp(old_loaded), int(old_key)):
-            yield pdf.iloc[0:0].assign(is_first=pd.Series([], dtype="int32"))
-            return
-    state.update((pd.Timestamp(loaded).to_pydatetime(), rkey))
-    best["is_first"] = pd.Series([1], dtype="int32", index=best.index)
-    yield best
-
-
-def newest_records(stream: DataFrame) -> DataFrame:
-    """Records that are newer than any earlier one of their shipment_id (NULL ids
-    dropped). State: the newest (loaded_at, content key) per id."""
-    return stream.where(F.col("shipment_id").isNotNull()).groupBy("shipment_id").applyInPandasWithState(
-        _newest_records, MARKED_SCHEMA, NEWEST_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 def stream_clean_rows(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaning steps after deduplication, without the quantile cap: cost and its
     outlier flag stay as received (flag 0). Returns (clean rows, rejected rows with reasons)."""
@@ -166,13 +141,13 @@ def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
                  files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep `target` as the newest record per shipment_id, dates parsed and NULL
     carrier as 'Unknown'."""
-    newest = newest_records(read_shipment_stream(spark, source, files_per_trigger))
+    keyed = read_shipment_stream(spark, source, files_per_trigger).where(F.col("shipment_id").isNotNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         prepared = parse_dates(batch).withColumn("carrier", F.coalesce(F.col("carrier"), F.lit("Unknown")))
         merge_newest(spark, prepared.select(*UPSERT_COLUMNS, "record_key"), target, batch_id)
 
-    writer = newest.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = keyed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -239,15 +214,11 @@ def start_quality_monitor(spark: SparkSession, source: str, target: str, checkpo
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = hourly_counts(batch)
-        try:
+        if has_versions(spark, target):
             previous = latest_version(spark, target, batch_id)
             counts = previous.unionByName(counts).groupBy("hour").agg(
                 F.sum("records").cast("bigint").alias("records"),
                 *[F.sum(c).cast("bigint").alias(c) for c in MONITOR_MEASURES])
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) \
-                    and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
         write_version(counts, target, batch_id)
 
     writer = flags.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

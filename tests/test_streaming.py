@@ -1,4 +1,4 @@
-"""The ingest stream after a failure between a batch's writes and its commit."""
+"""Streams after restarts: a failure between a batch's writes and its commit, late and repeated arrivals."""
 
 from __future__ import annotations
 
@@ -27,3 +27,20 @@ def test_daily_kpis_count_a_replayed_batch_once(spark, data_root, tmp_path):
         if commit.exists():
             commit.unlink()
     assert ingest() == before and before[0] == before[1] > 0
+
+
+def test_upsert_keeps_the_newest_record_after_late_and_replayed_arrivals(spark, data_root, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "shipments.parquet"))
+    middle = raw.agg(F.percentile_approx(F.unix_micros(F.col("loaded_at").cast("timestamp")), 0.5)).first()[0]
+    newer = F.unix_micros(F.col("loaded_at").cast("timestamp")) >= middle
+
+    def arrive(rows, name):
+        rows.coalesce(1).write.parquet(str(tmp_path / "landing" / name))
+        streams.start_upsert(spark, str(tmp_path / "landing" / "*"), str(tmp_path / "current"), str(tmp_path / "checkpoint")).awaitTermination()
+
+    for name, rows in [("1", raw.where(newer)), ("2", raw.where(~newer)), ("3", raw.where(newer))]:
+        arrive(rows, name)
+    got = streams.read_upserted(spark, str(tmp_path / "current"))
+    newest = raw.where("shipment_id IS NOT NULL").groupBy("shipment_id").agg(F.max("loaded_at").alias("loaded_at"))
+    assert got.count() == newest.count()
+    assert newest.exceptAll(got.select("shipment_id", "loaded_at")).count() == 0
