@@ -99,8 +99,11 @@ def windows(docs: DataFrame, min_words: int, hashes: int) -> DataFrame:
     return docs.mapInArrow(run, "token long, doc_id long, first int, last int")
 
 
-def aligned(own: np.ndarray, other: np.ndarray, order: np.ndarray, similarity: float) -> list[tuple[int, int, int, int, float]]:
-    """Runs of shingles (i, i_end, j, j_end, Jaccard) of `own` that lie in the same order in `other`; `order` sorts `other`."""
+def aligned(own: np.ndarray, other: np.ndarray, order: np.ndarray, similarity: float, least: int) -> list[tuple[int, int, int, int, float]]:
+    """The longest stretches (i, i_end, j, j_end, Jaccard) of at least `least` shingles of `own` that are as similar to one of `other`.
+
+    Common shingles must lie in the same order in both; `order` sorts `other`. Stretches may overlap.
+    """
     ranked = other[order]
     at = np.searchsorted(ranked, own)
     i = np.flatnonzero((at < len(ranked)) & (ranked[np.minimum(at, len(ranked) - 1)] == own))
@@ -119,32 +122,40 @@ def aligned(own: np.ndarray, other: np.ndarray, order: np.ndarray, similarity: f
             fits[fits] = other[guess[fits]] == own[i[fits]]
             j = np.where(fits, guess, j)
     di, dj = np.diff(i), np.diff(j)
-    # A missing shingle on either side must be made up for by so many common ones.
+    # A stretch is similar enough if its common shingles make up for all that are missing on either side.
     weight = similarity / (1 - similarity) if similarity < 1 else len(own) + len(other)
     cost = weight * (di - 1 + np.where(dj < 0, len(own) + len(other), np.maximum(dj - 1, 0)))
     breaks = np.flatnonzero(cost > 0)
-    bounds = [0, *(breaks + 1).tolist(), len(i)]
-    found = []
-    for first, end in best_runs(np.diff(bounds).tolist(), cost[breaks].tolist()):
-        a, b = bounds[first], bounds[end] - 1
-        x, y = np.unique(own[i[a]:i[b] + 1]), np.unique(other[j[a]:j[b] + 1])
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        found.append((int(i[a]), int(i[b]) + 1, int(j[a]), int(j[b]) + 1, both / (len(x) + len(y) - both)))
+    bounds = np.concatenate([[0], breaks + 1, [len(i)]])
+    gains, losses = np.diff(bounds), cost[breaks]
+    found, seen, ranges = [], set(), [(0, len(gains))]
+    while ranges:
+        low, high = ranges.pop()
+        for first, end in longest_stretches(gains[low:high], losses[low:high - 1]):
+            first, end = low + first, low + end
+            a, b = bounds[first], bounds[end] - 1
+            if i[b] + 1 - i[a] < least or (first, end) in seen:
+                continue
+            seen.add((first, end))
+            x, y = np.unique(own[i[a]:i[b] + 1]), np.unique(other[j[a]:j[b] + 1])
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            jaccard = both / (len(x) + len(y) - both)
+            if jaccard >= similarity:
+                found.append((int(i[a]), int(i[b]) + 1, int(j[a]), int(j[b]) + 1, jaccard))
+            elif end - first > 1:  # repeated shingles count once in the sets: look on both sides of the widest gap
+                cut = first + 1 + int(losses[first:end - 1].argmax())
+                ranges += [(first, cut), (cut, end)]
     return found
 
 
-def best_runs(gains: list[float], losses: list[float]) -> list[tuple[int, int]]:
-    """All maximal stretches [first, end) of runs worth `gains`, with `losses` between them (Ruzzo and Tompa, 1999)."""
-    kept: list[tuple[float, float, int, int]] = []  # total before and after the stretch, and its runs
-    total = 0.0
-    for k, gain in enumerate(gains):
-        new = (total, total := total + gain, k, k + 1)
-        while (at := next((n for n in range(len(kept) - 1, -1, -1) if kept[n][0] < new[0]), None)) is not None and kept[at][1] < new[1]:
-            new = (kept[at][0], new[1], kept[at][2], new[3])
-            del kept[at:]
-        kept.append(new)
-        total -= losses[k] if k < len(losses) else 0
-    return [(first, end) for _, _, first, end in kept]
+def longest_stretches(gains: np.ndarray, losses: np.ndarray) -> list[tuple[int, int]]:
+    """All stretches [first, end) of runs whose `gains` reach the `losses` between them and that no longer one holds."""
+    lost = np.concatenate([[0.0], np.cumsum(losses)])
+    total = np.cumsum(gains)
+    highest = np.maximum.accumulate((total - lost)[::-1])  # from each run to the last, the last first
+    ends = len(gains) - np.searchsorted(highest, total - gains - lost - 1e-6)
+    longer = np.diff(np.maximum.accumulate(ends), prepend=0) > 0
+    return [(int(first), int(ends[first])) for first in np.flatnonzero(longer)]
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50, similarity: float = 0.8,
@@ -154,7 +165,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Columns: doc_id, start, end, n_words, source_id, source_start, source_end, similarity. Places are bytes of the UTF-8
     texts, the end exclusive; similarity is the Jaccard similarity of the two passages' sets of five-word shingles, at
     least the one asked for. `hashes`, a power of two, is the number of hash functions, of which `min_hashes` must agree.
-    A passage may be listed against several sources. Texts that are NULL or too short have none, nor have rows with a
+    A passage is as long as it stays that similar, so passages may overlap, and one may be listed against several sources. Texts that are NULL or too short have none, nor have rows with a
     NULL doc_id; rows repeated under one doc_id count as one document.
     """
     rows = texts(docs, doc_id, text)
@@ -174,10 +185,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                     source, held = other, (starts, ends, tokens, np.argsort(tokens, kind="stable"))
                 starts, ends, tokens, order = held
                 s, e, own = shingle(part)
-                for i, i_end, j, j_end, jaccard in aligned(own, tokens, order, similarity):
-                    n = i_end - i + SHINGLE - 1
-                    if n >= min_words and jaccard >= similarity:
-                        out.append((doc, first + int(s[i]), first + int(e[i_end + SHINGLE - 2]), n, other, int(starts[j]), int(ends[j_end + SHINGLE - 2]), jaccard))
+                for i, i_end, j, j_end, jaccard in aligned(own, tokens, order, similarity, min_words - SHINGLE + 1):
+                    out.append((doc, first + int(s[i]), first + int(e[i_end + SHINGLE - 2]), i_end - i + SHINGLE - 1,
+                                other, int(starts[j]), int(ends[j_end + SHINGLE - 2]), jaccard))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], [c.split()[0] for c in schema.split(", ")])
 

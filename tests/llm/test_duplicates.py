@@ -118,6 +118,26 @@ def test_cutting_overlapping_spans(spark):
     assert [r[0] for r in frame.select(passages.without(F.col("text").cast("binary"), F.col("spans"))).collect()] == ["äfgh", ""]
 
 
-def test_long_chain_of_runs():
-    assert passages.best_runs([100, 60], [80]) == [(0, 1), (1, 2)]
-    assert passages.best_runs([100, 60, 5], [20, 30]) == [(0, 2), (2, 3)]
+def test_passages_with_changed_words(spark):
+    rng = random.Random(5)
+    text = lambda n: [rng.choice(WORDS) for _ in range(n)]
+    docs, want = {}, {}
+    for k, (n, places) in enumerate([(60, [30]), (80, [40]), (120, [60]), (130, [43, 86]), (200, [40, 80, 120, 160])]):
+        passage = text(n)
+        copy = ["other" if i in places else w for i, w in enumerate(passage)]
+        docs[2 * k], docs[2 * k + 1] = text(70) + passage + text(30), text(20) + copy + text(90)
+        want[2 * k + 1, 2 * k] = " ".join(copy)
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    found = passages.repeated_passages(frame).collect()
+    assert {(r.doc_id, r.source_id): " ".join(docs[r.doc_id])[r.start:r.end] for r in found} == want
+    assert len(found) == len(want) and all(r.similarity >= 0.8 for r in found)
+
+
+def test_longest_stretches_match_brute_force():
+    rng = random.Random(6)
+    assert passages.longest_stretches(np.array([100, 60]), np.array([80])) == [(0, 2)]
+    for n in [1, 2, 3, 8, 12] * 20:
+        gains, losses = [rng.randint(1, 60) for _ in range(n)], [rng.choice([10, 40, 80]) for _ in range(n - 1)]
+        fine = [(a, b) for a in range(n) for b in range(a + 1, n + 1) if sum(gains[a:b]) >= sum(losses[a:b - 1])]
+        want = [(a, b) for a, b in fine if not any(c <= a and b <= d and (a, b) != (c, d) for c, d in fine)]
+        assert passages.longest_stretches(np.array(gains), np.array(losses)) == want
