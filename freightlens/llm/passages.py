@@ -7,18 +7,23 @@ Cartesian tree over the hashed tokens, and only about 2n/t of them can hold a su
 agree on two documents, their texts are aligned and compared.
 
 In each group of windows all documents are compared with the first alone, so the largest group costs as many pairs as it
-has members.
+has members. The first may hold only a part of what two later documents share. Where such groups leave a stretch of text
+without enough partners of its own, documents are also grouped by the stretch itself, of which the first holder is a
+partner for certain, and by several smallest tokens at once, which finds changed copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.llm.common import stored
+
 SHINGLE = 5
 #: Odd factor of the polynomial word hashes, its inverse modulo 2**64, and the mixing factors of splitmix64.
 FACTOR = 0x9E3779B97F4A7C15
@@ -78,25 +83,85 @@ def texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
 
 
 def windows(docs: DataFrame, min_words: int, hashes: int) -> DataFrame:
-    """(token, doc_id, first, last) of all compact windows; first and last are bytes, token ends in its hash function."""
+    """(token, doc_id, first, last, begin, until) of all compact windows; token ends in its hash function.
+
+    first and last are bytes; of the shortest passages, those that start at shingles begin to until have this token.
+    """
+    least = min_words - SHINGLE + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, low = Shingler(), np.uint64(hashes - 1)
         for batch in batches:
-            tokens, owners, firsts, lasts = [], [], [], []
+            tokens, owners, places = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 starts, ends, base = shingle(text.as_py() or b"")
-                for k in range(hashes if len(base) >= min_words - SHINGLE + 1 else 0):
+                for k in range(hashes if len(base) >= least else 0):
                     own = (mixed(base + np.uint64(k * FACTOR % (1 << 64))) & ~low) | np.uint64(k)
-                    a, c, b = np.array(compact_windows(own, min_words - SHINGLE + 1)).T
+                    a, c, b = np.array(compact_windows(own, least)).T
                     tokens.append(own[c])
                     owners.append(np.full(len(c), doc, np.int64))
-                    firsts.append(starts[a])
-                    lasts.append(ends[b + SHINGLE - 1])
+                    places.append((starts[a], ends[b + SHINGLE - 1], np.maximum(a, c - least + 1), np.minimum(c, b - least + 1)))
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(owners)),
-                                                  *[pa.array(np.concatenate(x).astype(np.int32)) for x in (firsts, lasts)]], ["token", "doc_id", "first", "last"])
+                                                  *[pa.array(np.concatenate(x).astype(np.int32)) for x in zip(*places)]],
+                                                 ["token", "doc_id", "first", "last", "begin", "until"])
+
+    return docs.mapInArrow(run, "token long, doc_id long, first int, last int, begin int, until int")
+
+
+def over_runs(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """`join` over each run of `size` values, put together from runs of doubled length that may overlap."""
+    width = 1
+    while 2 * width <= size:
+        values, width = join(values[:-width], values[width:]), 2 * width
+    return join(values[:len(values) - size + width], values[size - width:]) if size > width else values
+
+
+def stretches(held: DataFrame, rows: DataFrame, min_words: int, hashes: int, min_hashes: int) -> DataFrame:
+    """(key, doc_id, first, last): keys of the stretches of text whose windows fall into groups of more than two.
+
+    `held` has the windows whose token several documents hold, `crowded` where these may be more than two. In a group of
+    two the other one is the partner. Where fewer than `min_hashes` windows are of that kind, one key stands for the
+    exact text of the shortest passage, and one for each choice of `min_hashes` tokens.
+    """
+    least = min_words - SHINGLE + 1
+    fields = ["token", "first", "last", "begin", "until", "crowded"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle, follow = Shingler(), lambda a, b: mixed(a * np.uint64(FACTOR) + b)
+        for batch in batches:
+            out = []
+            lists = batch.column(2)
+            cuts, parts = lists.offsets.to_numpy(), [lists.values.field(f).to_numpy(zero_copy_only=False) for f in fields]
+            for doc, text, low, high in zip(batch.column(0).to_pylist(), batch.column(1), cuts, cuts[1:]):
+                token, first, last, begin, until, crowded = (x[low:high] for x in parts)
+                token = token.view(np.uint64)
+                at = np.full((hashes, int(until.max()) + 1), -1)  # the window of each hash function by the passage's start
+                for n, (k, a, b) in enumerate(zip((token & np.uint64(hashes - 1)).tolist(), begin.tolist(), until.tolist())):
+                    at[k, a:b + 1] = n
+                full = (at >= 0) & crowded[at]
+                places = np.flatnonzero(full.sum(axis=0) > hashes - min_hashes)
+                if len(places):
+                    exact = over_runs(shingle(text.as_py())[2], least, follow)[places]
+                    around = at[:, places]
+                    out.append((exact, np.where(around >= 0, first[around], first.max()).min(axis=0), np.where(around >= 0, last[around], 0).max(axis=0), doc))
+                for chosen in combinations(range(hashes), min_hashes):
+                    some = at[list(chosen)]
+                    some = some[:, (some >= 0).all(axis=0) & full[list(chosen)].any(axis=0)]
+                    some = some[:, (np.diff(some, prepend=-1) != 0).any(axis=0)]
+                    if some.size:
+                        key = token[some[0]]
+                        for n in some[1:]:
+                            key = follow(key, token[n])
+                        out.append((key, first[some].min(axis=0), last[some].max(axis=0), doc))
+            if out:
+                keys, firsts, lasts, docs = zip(*out)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(docs, np.int64), [len(k) for k in keys])),
+                    *[pa.array(np.concatenate(x).astype(np.int32)) for x in (firsts, lasts)]], ["key", "doc_id", "first", "last"])
 
-    return docs.mapInArrow(run, "token long, doc_id long, first int, last int")
+    crowds = held.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("windows")).where(F.exists("windows", lambda w: w["crowded"]))
+    return rows.join(crowds, "doc_id").select("doc_id", "text", "windows").mapInArrow(run, "key long, doc_id long, first int, last int")
 
 
 def aligned(own: np.ndarray, other: np.ndarray, order: np.ndarray, similarity: float, least: int) -> list[tuple[int, int, int, int, float]]:
@@ -170,10 +235,17 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     rows = texts(docs, doc_id, text)
     found = windows(rows, min_words, hashes)
-    shared = found.groupBy("token").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("l")).where("source_id < l").drop("l")
+    # Stored, since two plans read it.
+    shared = stored(found.groupBy("token").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("l"), (F.count("*") > 2).alias("crowded"))
+                    .where("source_id < l").drop("l"))
+    held = found.join(shared, "token")
     agreed = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("token").bitwiseAND(F.lit(hashes - 1)).cast("int"))))
-    pairs = found.join(shared, "token").where("doc_id > source_id").groupBy("doc_id", "source_id") \
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), agreed.alias("agreed")).where(F.col("agreed") >= min_hashes)
+    extent = (F.min("first").alias("first"), F.max("last").alias("last"))
+    near = held.where("doc_id > source_id").groupBy("doc_id", "source_id").agg(*extent, agreed.alias("agreed")).where(F.col("agreed") >= min_hashes).drop("agreed")
+    keys = stretches(held, rows, min_words, hashes, min_hashes)
+    holders = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("l")).where("source_id < l").drop("l")
+    further = keys.join(holders, "key").where("doc_id > source_id").select(*near.columns)
+    pairs = near.unionByName(further).groupBy("doc_id", "source_id").agg(*extent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, source, held = Shingler(), None, None

@@ -133,6 +133,21 @@ def test_passages_with_changed_words(spark):
     assert len(found) == len(want) and all(r.similarity >= 0.8 for r in found)
 
 
+def test_passages_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(7)
+    text = lambda n: [rng.choice(WORDS) for _ in range(n)]
+    docs, want = [], {}
+    for parts in [2] * 40 + [3] * 20:
+        passage = text(60)
+        size = 60 // parts
+        docs += [text(60) + passage[i:i + size] + text(60) for i in range(0, 60, size)]
+        docs += [text(40) + passage + text(70), text(90) + passage + text(20)]
+        want[len(docs) - 1, len(docs) - 2] = " ".join(passage)
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    found = {(r.doc_id, r.source_id): " ".join(docs[r.doc_id])[r.start:r.end] for r in passages.repeated_passages(frame).collect()}
+    assert found == want
+
+
 def test_longest_stretches_match_brute_force():
     rng = random.Random(6)
     assert passages.longest_stretches(np.array([100, 60]), np.array([80])) == [(0, 2)]
