@@ -3,7 +3,8 @@
 A multinomial logistic regression over the word pairs and triples of a paragraph tells licence families apart from each
 other and from ordinary text. It learns from fragments of the notices below and from paragraphs of the corpus; the
 probability a family must reach is set on paragraphs held back from training. A prediction counts only if the paragraph
-also shares most of its wording with one of the family's notices.
+also shares most of its wording with one of the family's notices. Licence wording that fits no family is reported as
+unknown, with a threshold of its own.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.common import first_rows, stored
 
-OTHER = "none"
+OTHER, UNKNOWN = "none", "unknown"
+#: Lines with such words teach nothing about ordinary text, and only they can be notices of an unknown family.
+WORDING = r"(?i)licen[cs]|copyright|public domain|redistribut|rights reserved|permission"
 #: Usual wordings of each family's notice.
 NOTICES = {
     "apache": [
@@ -55,7 +58,18 @@ NOTICES = {
         "Text is available under the Creative Commons Attribution License.",
         "To the extent possible under law, the author has waived all copyright and related rights to this work (CC0 1.0).",
     ],
+    "all-rights-reserved": [
+        "All rights reserved.",
+        "Copyright (c) the authors. All rights reserved.",
+        "No part of this publication may be reproduced, distributed, or transmitted in any form or by any means without the prior written permission "
+        "of the publisher.",
+    ],
 }
+#: Licence wording without the name of a family.
+GENERAL = [
+    "Licensed under the Example License, version 1.0.", "Released under the terms of the license.", "Distributed under a license agreement.",
+    "This program is made available under the terms of the license in the accompanying file.",
+]
 #: Made-up sentences that use the notices' words for something else.
 CONTRAST = [
     "The general public was not allowed to see the license of the driver.", "A new version of the software was released in spring.",
@@ -90,35 +104,41 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
     """One row per licence notice: doc_id, paragraph (from 0), family, probability, overlap, notice.
 
     Paragraphs are the text's lines. The classifier learns ordinary text from the paragraphs of `sample_docs` documents
-    that name no licence; every paragraph of every document is classified. NULL and empty texts have no notice. Repeated
+    that name no licence; every paragraph of every document is classified. Licence wording that fits none of the families
+    has the family "unknown", the probability that it is no ordinary text, and the overlap with the likeliest family. NULL and empty texts have no notice. Repeated
     rows are reported each.
     """
     spark, notices = docs.sparkSession, notices or NOTICES
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")) \
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
-    known = spark.createDataFrame(fragments(notices) + [(OTHER, x) for x in contrast or CONTRAST] * 8, "family string, notice string")
+    known = spark.createDataFrame(fragments({**notices, UNKNOWN: GENERAL}) + [(OTHER, x) for x in contrast or CONTRAST] * 8, "family string, notice string")
     ordinary = first_rows(docs.select(F.col(text).alias("text")), sample_docs).select(F.explode(F.split("text", "\n")).alias("notice")) \
-        .where(~F.col("notice").rlike("(?i)licen[cs]|copyright|public domain|redistribut")).select(F.lit(OTHER).alias("family"), "notice")
-    training = stored(known.unionByName(ordinary).select("family", terms(F.col("notice")).alias("terms"), (F.xxhash64("notice") % 5 == 0).alias("held")))
-    names = [OTHER, *notices]
+        .where(~F.col("notice").rlike(WORDING)).select(F.lit(OTHER).alias("family"), "notice")
+    training = stored(known.withColumn("held", F.lit(False)).unionByName(ordinary.withColumn("held", F.xxhash64("notice") % 5 == 0)).select("family", terms(F.col("notice")).alias("terms"), "held"))
+    names = [OTHER, *notices, UNKNOWN]
     label = F.array_position(F.array(*map(F.lit, names)), F.col("family")).cast("double") - 1
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(training.where(F.col("family") != OTHER))
     counted = vocabulary.transform(training).withColumn("label", label)
-    # Whole notices always teach; a fifth of the ordinary paragraphs is kept for setting the threshold.
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60).fit(counted.where(~F.col("held") | (F.col("label") > 0)))
+    # Given wordings always teach; a fifth of the corpus's ordinary paragraphs is kept for setting the thresholds.
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60).fit(counted.where(~F.col("held")))
 
     def classified(rows: DataFrame) -> DataFrame:
         p = F.slice(vector_to_array("probability"), 2, len(notices))
-        scored = model.transform(vocabulary.transform(rows)).withColumn("p", p).withColumn("probability", F.array_max("p"))
+        scored = model.transform(vocabulary.transform(rows)).withColumn("licensed", 1 - F.get(vector_to_array("probability"), F.lit(0))) \
+            .withColumn("p", p).withColumn("probability", F.array_max("p"))
         return scored.withColumn("family", F.get(F.array(*map(F.lit, notices)), (F.array_position("p", F.col("probability")) - 1).cast("int")))
 
-    highest = classified(training.where((F.col("family") == OTHER) & F.col("held")).drop("family")).agg(F.max("probability")).first()[0]
-    threshold = max(0.5, highest or 0.0)
+    highest = classified(training.where((F.col("family") == OTHER) & F.col("held")).drop("family")).agg(F.max("probability"), F.max("licensed")).first()
+    threshold, ordinary_most = max(0.5, highest[0] or 0.0), 0.5 if highest[1] is None else highest[1]
 
     wordings = spark.createDataFrame([(f, x) for f, texts in notices.items() for x in texts], "family string, wording string") \
         .groupBy("family").agg(F.collect_list(terms(F.col("wording"))).alias("wordings"))
     shared = F.array_max(F.transform("wordings", lambda w: F.size(F.array_intersect(w, "terms")) / F.least(F.size(F.array_distinct(w)), F.size(F.array_distinct("terms")))))
     candidates = lines.withColumn("terms", terms(F.col("notice"))).where(F.size("terms") > 0)
-    return (classified(candidates).where(F.col("probability") >= threshold).select("doc_id", "paragraph", "notice", "terms", "family", "probability")
-            .join(F.broadcast(wordings), "family").withColumn("overlap", shared).where(F.col("overlap") >= overlap)
-            .select("doc_id", "paragraph", "family", "probability", "overlap", "notice"))
+    fits = (F.col("probability") >= threshold) & (F.col("overlap") >= overlap)
+    unknown = (F.col("licensed") > ordinary_most) & F.col("notice").rlike(WORDING)
+    return (classified(candidates).where((F.col("probability") >= threshold) | unknown)
+            .select("doc_id", "paragraph", "notice", "terms", "family", "probability", "licensed")
+            .join(F.broadcast(wordings), "family").withColumn("overlap", shared).where(fits | unknown)
+            .select("doc_id", "paragraph", F.when(fits, F.col("family")).otherwise(UNKNOWN).alias("family"),
+                    F.when(fits, F.col("probability")).otherwise(F.col("licensed")).alias("probability"), "overlap", "notice"))

@@ -98,6 +98,15 @@ def test_licences_and_texts_that_only_sound_alike(spark, odd):
     assert licences.find_licences(odd).count() == 0
 
 
+def test_reserved_rights_and_licences_of_no_known_family(spark):
+    # Made up for the test, the last licence included.
+    texts = ["Some words.\nAll rights reserved.", "This program is made available under the terms of the Eclipse Public License 2.0.",
+             "Licensed under the Harbour Community License, version 4.", "He reserved a table and was right.", "The ship left the harbour in the morning."]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.paragraph, r.family) for r in licences.find_licences(frame).collect()}
+    assert found == {(0, 1, "all-rights-reserved"), (1, 0, "unknown"), (2, 0, "unknown")}
+
+
 def test_ids_equal_those_of_the_tokenizers_library():
     coder = tokens.encoder(tokens.read_vocabulary())
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
