@@ -10,11 +10,12 @@ import duckdb
 
 FEEDS = ("shipments", "customer_orders", "purchase_orders", "inventory_snapshots", "products",
          "customers", "suppliers", "warehouses", "routes", "calendar_days")
+CORPUS = ("documents", "benchmark", "conversations", "embeddings")
 
 
-def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(base: str, sql: str, tables: tuple[str, ...] = FEEDS) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in FEEDS:
+    for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
@@ -49,11 +50,11 @@ def _same(a, b, rel: float) -> bool:
     return a == b
 
 
-def assert_matches(spark_df, base: str, sql: str, rel: float = 1e-9, ordered: bool = False) -> int:
+def assert_matches(spark_df, base: str, sql: str, rel: float = 1e-9, ordered: bool = False, tables: tuple[str, ...] = FEEDS) -> int:
     """Spark rows equal the SQL rows (as a multiset, or in order), doubles within rel."""
     cols = spark_df.columns
     g = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
-    wcols, w = duckdb_rows(base, sql)
+    wcols, w = duckdb_rows(base, sql, tables)
     w = [tuple(_norm(v) for v in r) for r in w]
     assert list(cols) == list(wcols), (list(cols), list(wcols))
     assert len(g) == len(w), f"row count spark {len(g)} != sql {len(w)}"
