@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import embeddings, language, lengths, licences, mixing, packing, passages, quality, simhash, warc
+from freightlens.llm import embeddings, language, leaks, lengths, licences, mixing, packing, passages, quality, simhash, warc
 from freightlens.session import ensure_work_dir
 
 
@@ -73,3 +73,32 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return captures.join(responses, F.coalesce("refers_to", "record_id") == F.col("origin"), "left").select(
         "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.when(F.col("type") == "revisit", F.col("origin_page")).alias("refers_to"),
         "uri", "request", "metadata")
+
+
+def leaked_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and how many of their words lie in ten-word windows of benchmark items, with a digest of these items' ids."""
+    found = leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+#: As `leaked_benchmarks`, with the documents' windows looked up by their words.
+LEAKED_BENCHMARKS_SQL = r"""
+with words as (
+    select doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') as w from documents
+), items as (
+    select item_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') as w from benchmark
+), grams as (
+    select distinct item_id, least(len(w), 10) as size, w[i:i + least(len(w), 10) - 1] as gram from items, unnest(range(1, greatest(len(w) - 9, 1) + 1)) t(i) where len(w) > 0
+), hits as (
+    select distinct doc_id, place, d.size, item_id from (select doc_id, size, i as place, w[i:i + size - 1] as gram
+        from words, (select distinct size from grams), unnest(range(1, len(w) - size + 2)) t(i)) d join grams g using (size, gram)
+), hit as (
+    select doc_id, count(distinct p) as n_hit from hits, unnest(range(place, place + size)) t(p) group by 1
+), listed as (
+    select doc_id, count(*) as n_items, string_agg(item_id::varchar, ',' order by item_id::varchar) as ids from (select distinct doc_id, item_id from hits) group by 1
+)
+select doc_id, coalesce(len(w), 0) as n_words, coalesce(n_hit, 0) as n_hit, coalesce(n_items, 0) as n_items,
+       sha256(coalesce(ids, '')) as items_sha256, n_hit is not null as contaminated
+from words left join hit using (doc_id) left join listed using (doc_id)
+"""
