@@ -1,9 +1,9 @@
 """Benchmark texts that leaked into training documents, found by their word n-grams, in DataFrame functions only.
 
 The windows of ten words of all benchmark items form a hash set, which is broadcast while it is small. Each document is cut
-into the same windows, and those whose hash is in the set are candidates. The words of a candidate are then compared with
-those of the benchmark, so equal hashes alone never count. What a window covers can be cut from the document, or the document
-dropped.
+into the same windows. One whose hash is in the set is a candidate, and counts if a second hash of its words agrees as well:
+with 128 bits in all, words that differ don't pass. So texts are only scanned and never shuffled. What the windows cover can
+be cut from the documents, or these dropped.
 """
 
 from __future__ import annotations
@@ -18,37 +18,40 @@ from pyspark.sql import functions as F
 from freightlens.session import ensure_work_dir
 
 #: Words are runs of letters, digits and whatever lies outside ASCII.
-WORD_ANY_CASE, GAP = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: With more distinct windows than this, some 100 MB in memory, documents and windows are both shuffled.
+WORD, GAP = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: With more distinct windows and item ids than this, some 100 MB in memory, the documents' windows are shuffled instead.
 MOST_BROADCAST = 1_000_000
+SPANS = "array<struct<at:int,end:int>>"
 
 
-def words(text: Column) -> Column:
-    """The words of a text, A-Z lower-cased; none for NULL."""
-    lower = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.coalesce(F.filter(F.split(lower, GAP), lambda w: w != ""), F.array().cast("array<string>"))
+def word_hashes(text: Column) -> Column:
+    """A hash of each word of a text, A-Z lower-cased; none for NULL."""
+    words = F.filter(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), GAP), lambda w: w != "")
+    return F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<long>"))
 
 
-def window_hashes(hashes: Column, size: int) -> Column:
-    """The hash of each run of `size` words, from the words' hashes."""
+def windows(hashes: Column, size: int) -> Column:
+    """Two hashes (hash, check) of each run of `size` words, from the words' hashes."""
+    def runs(parts: Column, steps: list[int]) -> Column:
+        def both(h: Column, i: Column) -> Column:
+            rest = [F.get(parts, i + s) for s in steps]
+            return F.struct(F.xxhash64(h, *rest).alias("hash"), F.xxhash64(F.lit(size), *rest[::-1], h).alias("check"))
+        return F.transform(parts, both)
+
     if size <= 3:
-        runs = F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + s) for s in range(1, size)]))
-    else:  # hashes of three words each, the last of which may overlap the one before it
-        steps = [*range(3, size - 3, 3), size - 3]
-        runs = F.transform(F.array(F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))),
-                           lambda three: F.transform(three, lambda h, i: F.xxhash64(h, *[F.get(three, i + s) for s in steps])))[0]
-    return F.slice(runs, F.lit(1), F.greatest(F.size(hashes) - (size - 1), F.lit(0)))
+        found = runs(hashes, list(range(1, size)))
+    else:  # from hashes of three words each, the last of which may overlap the one before it
+        threes = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
+        found = F.transform(F.array(threes), lambda t: runs(t, [*range(3, size - 3, 3), size - 3]))[0]
+    return F.slice(found, F.lit(1), F.greatest(F.size(hashes) - (size - 1), F.lit(0)))
 
 
 def benchmark_windows(benchmark: DataFrame, item_id: str, text: str, size: int) -> DataFrame:
-    """(hash, size, gram, items) of each distinct window; an item of fewer than `size` words is one window."""
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), words(F.col(text)).alias("words")).where("size(words) > 0")
+    """(hash, check, size, items) of each distinct window; an item of fewer than `size` words is one window."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), word_hashes(F.col(text)).alias("words")).where("size(words) > 0")
     own = F.least(F.size("words"), F.lit(size))
-    hashes = F.transform("words", lambda w: F.xxhash64(w))
-    found = reduce(lambda rest, n: F.when(own == n, window_hashes(hashes, n)).otherwise(rest), range(1, size), window_hashes(hashes, size))
-    gram = F.array_join(F.slice("words", F.col("at") + 1, F.col("size")), " ").alias("gram")
-    return items.select("item", "words", own.alias("size"), F.posexplode(found).alias("at", "hash")).select("item", "hash", "size", gram) \
-        .groupBy("hash", "size", "gram").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    found = reduce(lambda rest, n: F.when(own == n, windows(F.col("words"), n)).otherwise(rest), range(1, size), windows(F.col("words"), size))
+    return items.select("item", own.alias("size"), F.inline(found)).groupBy("hash", "check", "size").agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
 def covered(spans: Column) -> Column:
@@ -58,33 +61,33 @@ def covered(spans: Column) -> Column:
         grown = F.struct(last["at"].alias("at"), F.greatest(last["end"], s["at"] + s["size"]).alias("end"))
         return F.when(last["end"] >= s["at"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(grown))) \
             .otherwise(F.concat(done, F.array(F.struct(s["at"].alias("at"), (s["at"] + s["size"]).alias("end")))))
-    return F.aggregate(spans, F.array().cast("array<struct<at:int,end:int>>"), step)
-
-
-def scanned(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, item_id: str, item_text: str, size: int) -> DataFrame:
-    """(row, doc_id, text, n_words, spans, items) of every document; row has all its columns."""
-    spark, base = docs.sparkSession, f"{ensure_work_dir(docs.sparkSession)}/leaks-{uuid4()}"
-    benchmark_windows(benchmark, item_id, item_text, size).write.parquet(f"{base}/windows")
-    windows = spark.read.parquet(f"{base}/windows")
-    rows, sizes = windows.agg(F.sum(1 + F.size("items")), F.array_sort(F.collect_set("size"))).first()
-    known = F.broadcast(windows) if (rows or 0) <= MOST_BROADCAST else windows
-    texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
+    return F.aggregate(spans, F.array().cast(SPANS), step)
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, item_id: str, item_text: str, size: int) -> DataFrame:
+    """(found_in, found_text, spans, items) of each distinct document with leaked words; found_text is a hash of its text."""
+    spark, path = docs.sparkSession, f"{ensure_work_dir(docs.sparkSession)}/benchmark-windows-{uuid4()}"
+    benchmark_windows(benchmark, item_id, item_text, size).write.parquet(path)
+    known = spark.read.parquet(path)
+    rows, sizes = known.agg(F.sum(1 + F.size("items")), F.array_sort(F.collect_set("size"))).first()
+    if (rows or 0) <= MOST_BROADCAST:
+        known = F.broadcast(known)
+    texts = docs.select(F.col(doc_id).alias("found_in"), F.xxhash64(text).alias("found_text"), word_hashes(F.col(text)).alias("words"))
     # One array of windows for each size that occurs, mostly a single one.
-    cut = F.transform(F.array(hashes), lambda h: F.array(*[window_hashes(h, n) for n in sizes or [size]]))[0]
-    spots = texts.select("doc_id", F.explode(cut).alias("hashes")).select("doc_id", F.posexplode("hashes").alias("at", "hash")).join(known, "hash")
-    spots.groupBy("doc_id", "size", "gram", "items").agg(F.collect_set("at").alias("at")) \
-        .groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_list(F.struct("size", "gram", "items", "at")).alias("spots")).write.parquet(f"{base}/spots")
-    # Read from a table, the candidates have a known size: Spark broadcasts them while they are few.
-    spots = spark.read.parquet(f"{base}/spots")
-    same = lambda s: F.filter(s["at"], lambda at: F.array_join(F.slice("words", at + 1, s["size"]), " ") == s["gram"])
-    hits = F.filter(F.transform("spots", lambda s: F.struct(same(s).alias("at"), s["size"].alias("size"), s["items"].alias("items"))), lambda s: F.size(s["at"]) > 0)
-    none = F.array()
-    places = F.array_sort(F.flatten(F.transform("hits", lambda s: F.transform(s["at"], lambda at: F.struct(at.alias("at"), s["size"].alias("size"))))))
-    return texts.join(spots, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select("row", "doc_id", "text", "spots", words(F.col("text")).alias("words")) \
-        .select("row", "doc_id", "text", F.size("words").cast("long").alias("n_words"), hits.alias("hits")) \
-        .select("row", "doc_id", "text", "n_words", F.coalesce(covered(places), none.cast("array<struct<at:int,end:int>>")).alias("spans"),
-                F.coalesce(F.array_sort(F.array_distinct(F.flatten("hits.items"))), none.cast("array<string>")).alias("items"))
+    cut = F.transform(F.array("words"), lambda h: F.array(*[F.struct(F.lit(n).alias("size"), windows(h, n).alias("windows")) for n in sizes or [size]]))[0]
+    spots = texts.select("found_in", "found_text", F.inline(cut)).select("found_in", "found_text", "size", F.posexplode("windows").alias("at", "w"))
+    hits = spots.select("found_in", "found_text", "size", "at", "w.hash", "w.check").join(known, ["hash", "check", "size"])
+    return hits.groupBy("found_in", "found_text").agg(F.array_sort(F.collect_set(F.struct("at", "size"))).alias("places"), F.collect_set("items").alias("items")) \
+        .select("found_in", "found_text", covered(F.col("places")).alias("spans"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
+
+
+def with_leaks(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows with (doc_id, text_hash) and what was found in them, NULL if nothing."""
+    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")) & (F.col("text_hash") == F.col("found_text")), "left")
+
+
+def word_count(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["at"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text",
@@ -95,8 +98,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     of fewer words; n_hit: how many words these are. items: the ids, as sorted strings, of the items with such windows. A NULL
     text has no words. Repeated rows stay, each with its own result; an item without an id counts, but is not listed.
     """
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["at"])
-    return scanned(docs, benchmark, doc_id, text, item_id, item_text, size).select("doc_id", "n_words", n_hit.alias("n_hit"), "spans", "items")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    return with_leaks(rows, leaks(docs, benchmark, doc_id, text, item_id, item_text, size)).select(
+        "doc_id", "n_words", F.coalesce(word_count(F.col("spans")), F.lit(0)).alias("n_hit"),
+        F.coalesce("spans", F.array().cast(SPANS)).alias("spans"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def without_words(text: Column, spans: Column) -> Column:
@@ -105,7 +110,7 @@ def without_words(text: Column, spans: Column) -> Column:
         begin = lambda i: F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
         between = F.transform(spans, lambda s, i: F.slice(pieces, begin(i) + 1, s["at"] - begin(i)))
         return F.array_join(F.concat(F.flatten(between), F.slice(pieces, begin(F.size(spans)) + 1, F.size(pieces))), "")
-    pieces = F.regexp_extract_all(text, F.lit(f"({WORD_ANY_CASE}(?:{GAP})?)"))
+    pieces = F.regexp_extract_all(text, F.lit(f"({WORD}(?:{GAP})?)"))
     return F.concat(F.coalesce(F.regexp_substr(text, F.lit(f"^{GAP}")), F.lit("")), F.transform(F.array(pieces), rest)[0])
 
 
@@ -115,9 +120,11 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
     A document of which no word stays goes too. All others keep their text and columns as they are.
     """
-    found = scanned(docs, benchmark, doc_id, text, item_id, item_text, size)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_hash"))
+    found = with_leaks(rows, leaks(docs, benchmark, doc_id, text, item_id, item_text, size))
     if whole_documents:
-        return found.where(F.size("spans") == 0).select("row.*")
-    cut = F.when(F.size("spans") == 0, F.col("text")).otherwise(without_words(F.col("text"), F.col("spans")))
-    left = found.where((F.size("spans") == 0) | (F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["at"]) < F.col("n_words")))
-    return left.select(*[cut.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+        return found.where("spans is null").select("row.*")
+    old = F.col("row")[text]
+    left = found.where(F.col("spans").isNull() | (word_count(F.col("spans")) < F.regexp_count(old, F.lit(WORD))))
+    new = F.when(F.col("spans").isNull(), old).otherwise(without_words(old, F.col("spans")))
+    return left.select(*[(new if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
