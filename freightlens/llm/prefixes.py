@@ -101,8 +101,8 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, conv_i
     words = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     # Only a digest of each turn is shuffled, not its text.
     content = F.unhex(F.sha2(F.concat(F.octet_length(part(role)).cast("string").cast("binary"), F.lit(b":"), part(role), part(text)), 256))
-    rows = turns.where(F.col(conv_id).isNotNull()).select(F.col(conv_id).cast("long").alias("conv_id"), F.col(turn).alias("place"),
-                                                          content.alias("content"), words.alias("words"))
+    rows = stored(turns.where(F.col(conv_id).isNotNull()).select(F.col(conv_id).cast("long").alias("conv_id"), F.col(turn).alias("place"),
+                                                                 content.alias("content"), words.alias("words")))
     if band is None:
         longest = rows.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
         band = max(LEAST_BAND, isqrt(longest))
