@@ -19,22 +19,29 @@ HISTOGRAM_BINS = 4096
 
 
 def exact_quantile(df: DataFrame, column: str, p: float) -> float | None:
-    """Linear-interpolated quantile p of the non-NULL values (position p*(n-1)).
+    """Linear-interpolated quantile p of the values (position p*(n-1)); NULL and NaN are left out, infinities count.
 
-    Returns None for an empty column. Triggers Spark jobs; the result is a plain float to be used as a literal in later
+    Returns None if no value is left. Triggers Spark jobs; the result is a plain float to be used as a literal in later
     plans. The single value column is persisted (memory, then disk) while its passes run, so the plan that produces it
     runs once.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()) \
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    infinity = F.lit(math.inf)
+    finite = values.where((F.col("v") < infinity) & (F.col("v") > -infinity))
     try:
-        n, low, high = values.agg(F.count("*"), F.min("v"), F.max("v")).first()
+        n, lowest, highest = values.agg(F.count("*"), F.count_if(F.col("v") == -infinity), F.count_if(F.col("v") == infinity)).first()
         if not n:
             return None
         place = p * (n - 1)
         first = math.floor(place)
-        below, above = _neighbours(values, first, min(first + 1, n - 1), low, high)
-        return below + (place - first) * (above - below)
+        ranks = [first, min(first + 1, n - 1)]
+        inside = [r - lowest for r in ranks if lowest <= r < n - highest]
+        found = []
+        if inside:
+            found = _neighbours(finite, inside[0], inside[-1], *finite.agg(F.min("v"), F.max("v")).first())[:len(inside)]
+        below, above = [-math.inf] * sum(r < lowest for r in ranks) + [*found] + [math.inf] * sum(r >= n - highest for r in ranks)
+        return below if below == above or place == first else below + (place - first) * (above - below)
     finally:
         values.unpersist()
 
@@ -43,8 +50,9 @@ def _neighbours(values: DataFrame, first: int, second: int, low: float, high: fl
     """The values at two 0-based ranks that are equal or follow each other."""
     before = 0  # values under `low`
     while low < high:
-        width = (high - low) / HISTOGRAM_BINS
-        number = F.least(F.floor((F.col("v") - F.lit(low)) / F.lit(width)), F.lit(HISTOGRAM_BINS - 1))
+        # Halves, since the distance of two doubles may be too large for one.
+        width = (high / 2 - low / 2) / HISTOGRAM_BINS
+        number = F.least(F.floor((F.col("v") / 2 - F.lit(low / 2)) / F.lit(width)), F.lit(HISTOGRAM_BINS - 1)) if width else (F.col("v") > low).cast("int")
         bins = values.where(F.col("v").between(low, high)).groupBy(number.alias("bin")) \
             .agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
         below = None

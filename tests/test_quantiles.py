@@ -41,3 +41,18 @@ def test_small_and_empty_columns(spark):
     assert quantiles.exact_quantile(df, "v", 0.5) == 2.0
     assert quantiles.exact_quantile(df.where("v = 4"), "v", 0.3) == 4.0
     assert quantiles.exact_quantile(df.where("v > 10"), "v", 0.5) is None
+
+
+def test_nan_and_infinite_values(spark):
+    inf, nan = float("inf"), float("nan")
+    frame = lambda *values: spark.createDataFrame([(v,) for v in values], "v double")
+    values = [3.0, 1.0, 2.0, 10.0]
+    for extra in ([nan, nan, None], []):
+        assert quantiles.exact_quantile(frame(*values, *extra), "v", 0.5) == 2.5
+    for p, want in ((0.0, 1.0), (0.25, 2.0), (0.5, 3.0), (0.625, 6.5), (0.75, 10.0), (0.8, inf), (1.0, inf)):
+        assert quantiles.exact_quantile(frame(*values, inf, nan), "v", p) == want
+    assert quantiles.exact_quantile(frame(-inf, -inf, 1.0), "v", 0.25) == -inf
+    assert quantiles.exact_quantile(frame(-inf, 1.0, 2.0), "v", 1.0) == 2.0
+    assert quantiles.exact_quantile(frame(nan), "v", 0.5) is None
+    assert quantiles.exact_quantile(frame(-1.7e308, 0.0, 1.7e308), "v", 0.5) == 0.0
+    assert quantiles.exact_quantile(frame(5e-324, 0.0, 1e-323), "v", 0.5) == 5e-324
