@@ -1,9 +1,10 @@
 """Reading the raw feeds and storing tables.
 
-A feed directory holds one table per feed, ``<dir>/<name>.parquet`` (or
-``.csv`` with a header row). Every feed is read with its declared schema. If
-feeds are missing, the reader fails before anything is written and names all
-of them, not only the first.
+A feed directory holds one table per feed, ``<dir>/<name>.parquet`` or
+``.csv``, each a file or a folder of files; CSV files have a header row. Every
+feed is read with its declared schema, and NaN counts as missing. If feeds are
+missing, the reader fails before anything is written and names all of them,
+not only the first.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from freightlens.sources.schemas import FEED_SCHEMAS
 
@@ -28,22 +30,54 @@ class MissingFeedsError(FileNotFoundError):
 
 
 def csv_options(io):
-    """Header row, and text kept exactly: blanks around values are data here. An empty
-    field stands for NULL, so empty text is read back as NULL."""
-    return (io.option("header", True).option("ignoreLeadingWhiteSpace", False)
+    """CSV as most tools write and read it: a header row, quotes doubled within quoted text, which may hold line breaks.
+    Blanks around text are kept."""
+    return (io.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False))
 
 
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Replace the CSV files at `path`. NULL is an empty field; timestamps keep their microseconds."""
+    csv_options(frame.write.mode("overwrite")).option("emptyValue", "").option("quoteAll", True) \
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV files of one table with declared types, empty fields and NaN as NULL.
+
+    Whole numbers may be written with a decimal point, as some tools do in columns with missing values. A header that
+    does not name the declared columns in their order is an error. In files whose lines end in CR LF, such a break within
+    text becomes LF. A file with quoted line breaks can't be cut, so large feeds should come as several files.
+    """
+    number = IntegerType()
+    loaded = StructType([StructField(f.name, DoubleType() if f.dataType == number else f.dataType) for f in schema])
+    rows = csv_options(spark.read.schema(loaded)).option("multiLine", True).option("enforceSchema", False).csv(path)
+
+    def typed(field: StructField) -> Column:
+        c = F.col(field.name)
+        if field.dataType == StringType():
+            c = F.when(~c.isin("", "NaN"), c)
+        elif field.dataType == number:
+            c = F.when(c == F.floor(c), c).try_cast(number)
+        return c.alias(field.name)
+
+    return without_nan(rows.select(*[typed(f) for f in schema]))
+
+
+def without_nan(frame: DataFrame) -> DataFrame:
+    """NaN as NULL in all columns of doubles: it stands for a missing figure, but would compare as the greatest."""
+    return frame.select(*[F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name) if f.dataType == DoubleType() else F.col(f.name) for f in frame.schema])
+
+
 def feed_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
 def _read_one(spark: SparkSession, base: str, name: str, fmt: str) -> DataFrame:
-    reader = spark.read.schema(FEED_SCHEMAS[name])
     path = feed_path(base, name, fmt)
     if fmt == "csv":
-        return csv_options(reader).option("mode", "PERMISSIVE").csv(path)
-    return reader.format(fmt).load(path)
+        return read_csv(spark, path, FEED_SCHEMAS[name])
+    return without_nan(spark.read.schema(FEED_SCHEMAS[name]).format(fmt).load(path))
 
 
 def read_feeds(spark: SparkSession, base: str, names: Iterable[str] = FEED_NAMES,
@@ -67,11 +101,10 @@ def read_feeds(spark: SparkSession, base: str, names: Iterable[str] = FEED_NAMES
 def write_tables(tables: dict[str, DataFrame], target: str, fmt: str = "parquet") -> None:
     """Store each table under ``target/<name>``, replacing an earlier run's version."""
     for name, frame in tables.items():
-        writer = frame.write.mode("overwrite")
         if fmt == "csv":
-            csv_options(writer).csv(f"{target.rstrip('/')}/{name}")
+            write_csv(frame, f"{target.rstrip('/')}/{name}")
         else:
-            writer.format(fmt).save(f"{target.rstrip('/')}/{name}")
+            frame.write.mode("overwrite").format(fmt).save(f"{target.rstrip('/')}/{name}")
 
 
 def read_stored(spark: SparkSession, target: str, names: Iterable[str],
@@ -97,10 +130,9 @@ def read_stored_or_empty(spark: SparkSession, path: str, schema: StructType,
     """A stored table, or an empty one with the given schema when nothing is stored
     there yet (for reports that show whatever has been produced so far)."""
     try:
-        reader = spark.read.schema(schema)
         if fmt == "csv":
-            return reader.option("header", True).csv(path)
-        return reader.format(fmt).load(path)
+            return read_csv(spark, path, schema)
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)
