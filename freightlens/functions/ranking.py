@@ -77,3 +77,20 @@ def global_row_number(df: DataFrame, score: str, tie_break: list[Column], name:
     return (marked.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_offset") + place + F.lit(1)).cast("int"))
             .drop("_pid", "_mid", "_offset"))
+
+
+def running_totals(rows: DataFrame, groups: list[str], order: list[Column], sums: list[str]) -> DataFrame:
+    """Add ``<name>_upto`` columns: the total of each column over the rows of the same group up to this one in `order`.
+
+    A global sort cuts the rows into ranges, so a group of any size spreads over many tasks. Each range's totals, a row per
+    range and group in it, tell what comes before it. Rows must differ in group and order; NULL is a group like any other.
+    """
+    ensure_work_dir(rows.sparkSession)
+    group = F.struct(*groups) if groups else F.lit(1)
+    ranged = rows.withColumn("_group", group).orderBy("_group", *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = ranged.groupBy("_part", "_group").agg(*[F.sum(s).alias(f"_{s}") for s in sums])
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", "_group", *[F.coalesce(F.sum(f"_{s}").over(earlier), F.lit(0)).alias(f"_{s}") for s in sums])
+    within = Window.partitionBy("_part", "_group").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(offsets, ["_part", "_group"]) \
+        .select(*rows.columns, *[(F.col(f"_{s}") + F.sum(s).over(within)).alias(f"{s}_upto") for s in sums])

@@ -23,10 +23,13 @@ from freightlens.operators import (
     explore,
     features,
     forecast,
+    history,
     inventory,
     marts,
     metrics,
+    monitoring,
     operations,
+    planning,
     quality,
     risk,
 )
@@ -480,3 +483,54 @@ def run_optimize_stage(spark: SparkSession, base: str) -> DataFrame:
 
 def run_full_batch(spark: SparkSession, base: str) -> DataFrame:
     return stages.run_full_batch(spark, base, stages.default_store(spark, base), DEFAULT)
+
+
+# ---- plans and history ---------------------------------------------------------------------
+
+
+def _published(spark: SparkSession, base: str, name: str, result: DataFrame) -> DataFrame:
+    """Store a result under its name, replacing the last run's, and read it back."""
+    path = stages.default_store(spark, base).table(name)
+    stages.write(result, path)
+    return spark.read.parquet(path)
+
+
+def plan_stock_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Transfers of each product from warehouses with excess stock to those below their reorder point, stored as a plan."""
+    return _published(spark, base, "stock_transfers", planning.stock_transfers(_feeds(spark, base, "inventory_snapshots")["inventory_snapshots"]))
+
+
+def plan_lane_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Each week's units per lane on its cheapest routes within their capacity, stored as a plan."""
+    return _published(spark, base, "lane_plan", planning.lane_plan(clean_shipments(spark, base), _feeds(spark, base, "routes")["routes"]))
+
+
+def shipment_revision_history(spark: SparkSession, base: str) -> DataFrame:
+    """Add the feed's new records to the stored history and show every version with its period of validity."""
+    path = stages.default_store(spark, base).table("shipment_history")
+    history.extend_history(spark, _feeds(spark, base, "shipments")["shipments"], path)
+    return history.revisions(spark.read.parquet(path))
+
+
+def project_weekly_stock(spark: SparkSession, base: str) -> DataFrame:
+    """Stock per product and warehouse for the next twelve weeks, stored as a table."""
+    feeds = _feeds(spark, base, "inventory_snapshots", "purchase_orders")
+    return _published(spark, base, "stock_projection", planning.weekly_stock(feeds["inventory_snapshots"], feeds["purchase_orders"], clean_shipments(spark, base)))
+
+
+def forecast_stock_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Demand per product and warehouse for the next twelve weeks, stored as a table."""
+    return _published(spark, base, "stock_demand_forecast", forecast.stock_demand_forecast(clean_shipments(spark, base)))
+
+
+def late_alert_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    """Alert thresholds per priority level for the selected late-delivery model; the scored rows are stored too."""
+    late_model_outputs(spark, base)
+    fitted = risk.FittedRiskModel.load(spark, late_model_location(spark, base))
+    scored = _published(spark, base, "late_alert_scores", risk.score_for_alerts(fitted, build_model_frame(spark, base)))
+    return _published(spark, base, "late_alert_thresholds", monitoring.alert_thresholds(scored))
+
+
+def late_model_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each input of the late-delivery model has moved from the training rows, per month."""
+    return _published(spark, base, "late_model_drift", monitoring.feature_drift(risk.split_frame(build_model_frame(spark, base))))

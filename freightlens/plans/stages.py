@@ -42,7 +42,7 @@ from freightlens.operators import (
 )
 from freightlens.session import ensure_work_dir
 from freightlens.sources import FEED_NAMES, MissingFeedsError, read_feeds
-from freightlens.sources.feeds import csv_options
+from freightlens.sources.feeds import feed_path, write_csv
 from freightlens.sources.merged import merge_newest, read_merged
 
 SUMMARY_NAMES = [
@@ -112,10 +112,21 @@ def ingest_raw_tables(spark: SparkSession, base: str, store: Store) -> DataFrame
     return row_counts(spark, {n: store.raw(n) for n in FEED_NAMES})
 
 
+def ingest_csv_feeds(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load the ten feeds from CSV files under `source` into typed Parquet feeds under `target`, and profile every column.
+
+    All stages and jobs run on `target` as on any feed folder. Fails before it writes if feeds are missing, and names all
+    of them. Another run replaces the tables.
+    """
+    for name, frame in read_feeds(spark, source, fmt="csv").items():
+        write(frame, feed_path(target, name))
+    return quality.profile_columns(read_feeds(spark, target))
+
+
 # ---- transform --------------------------------------------------------------------------
 
 
-def _summary_builders() -> dict[str, Callable[[DataFrame, Callable[[str], DataFrame]], DataFrame]]:
+def summary_builders() -> dict[str, Callable[[DataFrame, Callable[[str], DataFrame]], DataFrame]]:
     return {
         "shipment_performance_summary": lambda f, t: marts.shipment_performance_summary(f, t("products"),
                                                                                        t("customers")),
@@ -150,9 +161,9 @@ def refresh_analytics_layer(spark: SparkSession, store: Store) -> DataFrame:
     table = stored_tables(spark, store)
     write(features.shipment_features(table("shipments")), store.table("shipment_features"))
     feats = table("shipment_features")
-    for name, build in _summary_builders().items():
+    for name, build in summary_builders().items():
         write(build(feats, table), store.table(name))
-        csv_options(table(name).write.mode("overwrite")).csv(store.export(name))
+        write_csv(table(name), store.export(name))
     return row_counts(spark, {n: store.table(n) for n in LAYER_NAMES})
 
 
@@ -199,12 +210,18 @@ def stored_once(spark: SparkSession, base: str, name: str, build: Callable[[], D
     return spark.read.parquet(found)
 
 
-def run_transform_stage(spark: SparkSession, base: str, store: Store, params: Params = DEFAULT) -> DataFrame:
+def run_transform_stage(spark: SparkSession, base: str, store: Store, params: Params = DEFAULT, fmt: str = "parquet") -> DataFrame:
     """Validate, clean, store, build features and summaries, export; report counts and the stages that ran.
 
-    Without any raw feed, the stored cleaned tables stay as they are and only what follows from them is built anew.
+    `fmt` is the format of the raw feeds; CSV feeds are first loaded into typed ones beside the stored tables. Without any
+    raw feed, the stored cleaned tables stay as they are and only what follows from them is built anew.
     """
     try:
+        if fmt == "csv":
+            typed = f"{store.root}/typed"
+            for name, frame in read_feeds(spark, base, fmt=fmt).items():
+                write(frame, feed_path(typed, name))
+            base = typed
         feeds = read_feeds(spark, base)
     except MissingFeedsError as exc:
         if len(exc.missing) < len(FEED_NAMES) or not all(exists(spark, store.table(n)) for n in FEED_NAMES):

@@ -11,9 +11,11 @@ from freightlens.operators import (
     explore,
     features,
     forecast,
+    history,
     inventory,
     marts,
     operations,
+    planning,
     quality,
     risk,
 )
@@ -79,6 +81,11 @@ CASES = {
     "product_warehouse_lead_stats": (jobs.product_warehouse_lead_stats, inventory.PRODUCT_WAREHOUSE_LEAD_STATS_SQL),
     "inventory_policy": (jobs.inventory_policy, inventory.INVENTORY_POLICY_SQL),
     "carrier_allocation_options": (jobs.carrier_allocation_options, allocation.CARRIER_ALLOCATION_OPTIONS_SQL),
+    "plan_stock_transfers": (jobs.plan_stock_transfers, planning.PLAN_STOCK_TRANSFERS_SQL),
+    "project_weekly_stock": (jobs.project_weekly_stock, planning.PROJECT_WEEKLY_STOCK_SQL),
+    "forecast_stock_demand": (jobs.forecast_stock_demand, forecast.FORECAST_STOCK_DEMAND_SQL),
+    "plan_lane_capacity": (jobs.plan_lane_capacity, planning.PLAN_LANE_CAPACITY_SQL),
+    "shipment_revision_history": (jobs.shipment_revision_history, history.SHIPMENT_REVISION_HISTORY_SQL),
 }
 
 
@@ -117,7 +124,7 @@ def test_clean_shipments_on_odd_rows(spark, odd_dir):
 
 @pytest.mark.parametrize("name", ["data_quality_report", "duplicate_key_counts", "foreign_key_mismatches",
                                   "missing_values_by_column", "value_rule_violations", "purchase_order_lead_time_accuracy",
-                                  "weekly_inventory_position"])
+                                  "weekly_inventory_position", "plan_stock_transfers", "shipment_revision_history"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_matches(job(spark, odd_dir), odd_dir, sql)
