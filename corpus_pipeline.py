@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm import language, mixing, packing, passages, simhash
@@ -22,12 +22,23 @@ from freightlens.session import ensure_work_dir
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def joined(docs: DataFrame, found: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of `docs` (as d) for the doc_ids of `found` (as f), with some of them changed."""
+    both = docs.alias("d").join(found.alias("f"), F.col("d.doc_id") == F.col("f.doc_id"))
+    return both.select(*[changed.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns])
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in no known language; documents without a language get the one found."""
-    found = language.identify(docs, language.learn_profiles(docs)) \
-        .where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)) \
-        .select(F.col("doc_id").alias("_id"), "lang_pred").dropDuplicates(["_id"])
-    return docs.join(found, F.col("doc_id") == F.col("_id")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop texts in no known language; documents without a language get the one found.
+
+    If no document names its language, none is known, and all documents stay as they are.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs
+    found = language.identify(docs, profiles).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)) \
+        .select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
+    return joined(docs, found, lang=F.coalesce("d.lang", "f.lang_pred"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,18 +53,17 @@ def distinct_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
     cut = F.when(F.col("_spans").isNull(), F.col("text").cast("string")).otherwise(passages.without(F.col("text"), F.col("_spans")))
     kept = passages.texts(docs).join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", cut.alias("text"), "_spans") \
-        .where("_spans is null or text rlike '[^\\\\s]'").withColumn("n_chars", F.length("text").cast("long"))
+        .where("_spans is null or text rlike '[^\\\\s]'").drop("_spans").withColumn("n_chars", F.length("text").cast("long"))
     return docs.drop("text", "n_chars").join(kept, "doc_id").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take from each source what the target weights ask for: texts left out, cut or repeated."""
-    taken = mixing.mix(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode(
-        F.concat(F.array_repeat(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("length")), F.col("whole").cast("int")), "parts")).alias("_run"))
-    run = F.when(F.col("_run.length") == F.col("_size"), F.col("text")) \
-        .otherwise(mixing.word_run(F.col("text"), F.col("_run.start").cast("int"), F.col("_run.length").cast("int")))
-    return docs.join(taken, docs["doc_id"] == taken["_id"]).withColumn("text", run) \
-        .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    taken = mixing.mix(docs).where("taken > 0").select("doc_id", "size", F.explode(
+        F.concat(F.array_repeat(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("length")), F.col("whole").cast("int")), "parts")).alias("run"))
+    text, run = F.col("d.text"), F.col("f.run")
+    cut = F.when(run["length"] == F.col("f.size"), text).otherwise(mixing.word_run(text, run["start"].cast("int"), run["length"].cast("int")))
+    return joined(docs, taken, text=cut).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
