@@ -7,9 +7,11 @@ Cartesian tree over the hashed tokens, and only about 2n/t of them can hold a su
 agree on two documents, their texts are aligned and compared.
 
 In each group of windows all documents are compared with the first alone, so the largest group costs as many pairs as it
-has members. The first may hold only a part of what two later documents share. Where such groups leave a stretch of text
-without enough partners of its own, documents are also grouped by the stretch itself, of which the first holder is a
-partner for certain, and by several smallest tokens at once, which finds changed copies.
+has members. The first may hold only a part of what two later documents share. Stretches that this leaves unexplained are
+also grouped by their exact text, of which the first holder is a partner for certain, and by several smallest tokens at
+once, which finds changed copies.
+
+Only tokens and document ids are shuffled to find what is shared; the windows are built again beside the text.
 """
 
 from __future__ import annotations
@@ -82,31 +84,29 @@ def texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")).where("doc_id is not null")
 
 
-def windows(docs: DataFrame, min_words: int, hashes: int) -> DataFrame:
-    """(token, doc_id, first, last, begin, until) of all compact windows; token ends in its hash function.
+class Windows:
+    """The compact windows of one text under each hash function: smallest tokens, extents in bytes, and passage starts."""
+
+    def __init__(self, starts: np.ndarray, ends: np.ndarray, base: np.ndarray, least: int, hashes: int) -> None:
+        found = []
+        for k in range(hashes if len(base) >= least else 0):
+            own = (mixed(base + np.uint64(k * FACTOR % (1 << 64))) & ~np.uint64(hashes - 1)) | np.uint64(k)
+            a, c, b = np.array(compact_windows(own, least)).T
+            found.append((own[c], starts[a], ends[b + SHINGLE - 1], np.maximum(a, c - least + 1), np.minimum(c, b - least + 1)))
+        columns = zip(*found) if found else [[np.empty(0, np.uint64)]] + [[np.empty(0, np.int64)]] * 4
+        self.tokens, self.first, self.last, self.begin, self.until = (np.concatenate(x) for x in columns)
 
-    first and last are bytes; of the shortest passages, those that start at shingles begin to until have this token.
-    """
-    least = min_words - SHINGLE + 1
 
+def tokens(rows: DataFrame, least: int, hashes: int) -> DataFrame:
+    """(token, doc_id) of all compact windows; a token ends in the number of its hash function."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, low = Shingler(), np.uint64(hashes - 1)
+        shingle = Shingler()
         for batch in batches:
-            tokens, owners, places = [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                starts, ends, base = shingle(text.as_py() or b"")
-                for k in range(hashes if len(base) >= least else 0):
-                    own = (mixed(base + np.uint64(k * FACTOR % (1 << 64))) & ~low) | np.uint64(k)
-                    a, c, b = np.array(compact_windows(own, least)).T
-                    tokens.append(own[c])
-                    owners.append(np.full(len(c), doc, np.int64))
-                    places.append((starts[a], ends[b + SHINGLE - 1], np.maximum(a, c - least + 1), np.minimum(c, b - least + 1)))
-            if tokens:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(owners)),
-                                                  *[pa.array(np.concatenate(x).astype(np.int32)) for x in zip(*places)]],
-                                                 ["token", "doc_id", "first", "last", "begin", "until"])
-
-    return docs.mapInArrow(run, "token long, doc_id long, first int, last int, begin int, until int")
+            found = [np.unique(Windows(*shingle(text.as_py() or b""), least, hashes).tokens) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)),
+                                              pa.array(np.repeat(batch.column(0).to_numpy(), [len(x) for x in found]))], ["token", "doc_id"])
+
+    return rows.mapInArrow(run, "token long, doc_id long")
 
 
 def over_runs(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -117,34 +117,86 @@ def over_runs(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndar
     return join(values[:len(values) - size + width], values[size - width:]) if size > width else values
 
 
-def stretches(held: DataFrame, rows: DataFrame, min_words: int, hashes: int, min_hashes: int) -> DataFrame:
-    """(key, doc_id, first, last): keys of the stretches of text whose windows fall into groups of more than two.
+def held_windows(text: bytes, held: np.ndarray, shingle: Shingler, least: int, hashes: int) -> tuple[Windows, np.ndarray, np.ndarray, np.ndarray]:
+    """A text's windows, its shingles, those windows whose token is among `held` (sorted), and where in `held`."""
+    starts, ends, base = shingle(text)
+    own = Windows(starts, ends, base, least, hashes)
+    at = np.minimum(np.searchsorted(held, own.tokens), len(held) - 1)
+    kept = np.flatnonzero(held[at] == own.tokens)
+    return own, base, kept, at[kept]
+
 
-    `held` has the windows whose token several documents hold, `crowded` where these may be more than two. In a group of
-    two the other one is the partner. Where fewer than `min_hashes` windows are of that kind, one key stands for the
-    exact text of the shortest passage, and one for each choice of `min_hashes` tokens.
+def lists(batch: pa.RecordBatch, column: str) -> Iterator[dict[str, np.ndarray]]:
+    """The arrays of structs in a column, row by row, as numpy arrays; NULL is an empty one."""
+    cells = batch.column(column)
+    offsets, fields = cells.offsets.to_numpy(), cells.type.value_type
+    parts = {fields.field(i).name: cells.values.field(i).to_numpy(zero_copy_only=False) for i in range(fields.num_fields)}
+    for low, high in zip(offsets, offsets[1:]):
+        yield {name: values[low:high] for name, values in parts.items()}
+
+
+def partners(marked: DataFrame, least: int, hashes: int, min_hashes: int) -> DataFrame:
+    """(found_in, source_id, first, part): what a document may share with the first holder of its tokens.
+
+    The part reaches over all windows that name the source, which must be of `min_hashes` functions or more.
     """
-    least = min_words - SHINGLE + 1
-    fields = ["token", "first", "last", "begin", "until", "crowded"]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle = Shingler()
+        for batch in batches:
+            out = []
+            for doc, text, held in zip(batch.column("doc_id").to_pylist(), batch.column("text"), lists(batch, "held")):
+                earlier = held["source_id"] < doc
+                if not earlier.any():
+                    continue
+                order = np.argsort(held["token"].view(np.uint64))
+                text = text.as_py()
+                own, _, kept, at = held_windows(text, held["token"].view(np.uint64)[order], shingle, least, hashes)
+                source = held["source_id"][order][at]
+                for one in np.unique(source[source < doc]):
+                    mine = kept[source == one]
+                    if len(np.unique(own.tokens[mine] & np.uint64(hashes - 1))) >= min_hashes:
+                        first, last = int(own.first[mine].min()), int(own.last[mine].max())
+                        out.append((doc, int(one), first, text[first:last]))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                                                 ["found_in", "source_id", "first", "part"])
+
+    return marked.mapInArrow(run, "found_in long, source_id long, first int, part binary")
+
 
+def stretches(marked: DataFrame, least: int, hashes: int, min_hashes: int) -> DataFrame:
+    """(key, doc_id, first, last): keys of the stretches of text that may have partners other than the first holders.
+
+    Only windows whose token more than two documents hold matter: in a group of two the other one is the partner. One key
+    stands for the exact text of the shortest passage, unless it lies in one of `solved`, which has a partner already, and
+    one for each choice of `min_hashes` tokens.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, follow = Shingler(), lambda a, b: mixed(a * np.uint64(FACTOR) + b)
         for batch in batches:
             out = []
-            lists = batch.column(2)
-            cuts, parts = lists.offsets.to_numpy(), [lists.values.field(f).to_numpy(zero_copy_only=False) for f in fields]
-            for doc, text, low, high in zip(batch.column(0).to_pylist(), batch.column(1), cuts, cuts[1:]):
-                token, first, last, begin, until, crowded = (x[low:high] for x in parts)
-                token = token.view(np.uint64)
-                at = np.full((hashes, int(until.max()) + 1), -1)  # the window of each hash function by the passage's start
-                for n, (k, a, b) in enumerate(zip((token & np.uint64(hashes - 1)).tolist(), begin.tolist(), until.tolist())):
+            for doc, text, held, solved in zip(batch.column("doc_id").to_pylist(), batch.column("text"), lists(batch, "held"), lists(batch, "solved")):
+                if not held["crowded"].any():
+                    continue
+                order = np.argsort(held["token"].view(np.uint64))
+                text = text.as_py()
+                own, base, kept, where = held_windows(text, held["token"].view(np.uint64)[order], shingle, least, hashes)
+                token, first, last, crowded = own.tokens[kept], own.first[kept], own.last[kept], held["crowded"][order][where]
+                at = np.full((hashes, len(base) - least + 1), -1)  # the window of each hash function by the passage's start
+                for n, (k, a, b) in enumerate(zip((token & np.uint64(hashes - 1)).tolist(), own.begin[kept].tolist(), own.until[kept].tolist())):
                     at[k, a:b + 1] = n
                 full = (at >= 0) & crowded[at]
-                places = np.flatnonzero(full.sum(axis=0) > hashes - min_hashes)
+                # An exact copy shares all tokens.
+                exact = (at >= 0).all(axis=0) & (full.sum(axis=0) > hashes - min_hashes)
+                if len(solved["start"]) and exact.any():
+                    starts, ends, _ = shingle(text)
+                    begins, finishes = starts[:at.shape[1]], ends[least + SHINGLE - 2:]
+                    for a, b in zip(solved["start"].tolist(), solved["end"].tolist()):
+                        exact[np.searchsorted(begins, a):np.searchsorted(finishes, b, "right")] = False
+                places = np.flatnonzero(exact)
                 if len(places):
-                    exact = over_runs(shingle(text.as_py())[2], least, follow)[places]
                     around = at[:, places]
-                    out.append((exact, np.where(around >= 0, first[around], first.max()).min(axis=0), np.where(around >= 0, last[around], 0).max(axis=0), doc))
+                    out.append((over_runs(base, least, follow)[places], first[around].min(axis=0), last[around].max(axis=0), doc))
                 for chosen in combinations(range(hashes), min_hashes):
                     some = at[list(chosen)]
                     some = some[:, (some >= 0).all(axis=0) & full[list(chosen)].any(axis=0)]
@@ -160,8 +212,7 @@ def stretches(held: DataFrame, rows: DataFrame, min_words: int, hashes: int, min
                     pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(docs, np.int64), [len(k) for k in keys])),
                     *[pa.array(np.concatenate(x).astype(np.int32)) for x in (firsts, lasts)]], ["key", "doc_id", "first", "last"])
 
-    crowds = held.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("windows")).where(F.exists("windows", lambda w: w["crowded"]))
-    return rows.join(crowds, "doc_id").select("doc_id", "text", "windows").mapInArrow(run, "key long, doc_id long, first int, last int")
+    return marked.mapInArrow(run, "key long, doc_id long, first int, last int")
 
 
 def aligned(own: np.ndarray, other: np.ndarray, order: np.ndarray, similarity: float, least: int) -> list[tuple[int, int, int, int, float]]:
@@ -233,19 +284,13 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     A passage is as long as it stays that similar, so passages may overlap, and one may be listed against several sources. Texts that are NULL or too short have none, nor have rows with a
     NULL doc_id; rows repeated under one doc_id count as one document.
     """
-    rows = texts(docs, doc_id, text)
-    found = windows(rows, min_words, hashes)
+    rows, least = texts(docs, doc_id, text), min_words - SHINGLE + 1
+    found = tokens(rows, least, hashes)
     # Stored, since two plans read it.
     shared = stored(found.groupBy("token").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("l"), (F.count("*") > 2).alias("crowded"))
                     .where("source_id < l").drop("l"))
-    held = found.join(shared, "token")
-    agreed = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("token").bitwiseAND(F.lit(hashes - 1)).cast("int"))))
-    extent = (F.min("first").alias("first"), F.max("last").alias("last"))
-    near = held.where("doc_id > source_id").groupBy("doc_id", "source_id").agg(*extent, agreed.alias("agreed")).where(F.col("agreed") >= min_hashes).drop("agreed")
-    keys = stretches(held, rows, min_words, hashes, min_hashes)
-    holders = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("l")).where("source_id < l").drop("l")
-    further = keys.join(holders, "key").where("doc_id > source_id").select(*near.columns)
-    pairs = near.unionByName(further).groupBy("doc_id", "source_id").agg(*extent)
+    held = found.join(shared, "token").groupBy(F.col("doc_id").alias("held_by")).agg(F.collect_list(F.struct("token", "source_id", "crowded")).alias("held"))
+    marked = rows.join(held, F.col("doc_id") == F.col("held_by")).select("doc_id", "text", "held")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, source, held = Shingler(), None, None
@@ -257,18 +302,31 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                     source, held = other, (starts, ends, tokens, np.argsort(tokens, kind="stable"))
                 starts, ends, tokens, order = held
                 s, e, own = shingle(part)
-                for i, i_end, j, j_end, jaccard in aligned(own, tokens, order, similarity, min_words - SHINGLE + 1):
+                for i, i_end, j, j_end, jaccard in aligned(own, tokens, order, similarity, least):
                     out.append((doc, first + int(s[i]), first + int(e[i_end + SHINGLE - 2]), i_end - i + SHINGLE - 1,
                                 other, int(starts[j]), int(ends[j_end + SHINGLE - 2]), jaccard))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], [c.split()[0] for c in schema.split(", ")])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], columns)
 
     schema = "doc_id long, start long, end long, n_words long, source_id long, source_start long, source_end long, similarity double"
-    parts = rows.join(pairs, "doc_id").select(F.col("doc_id").alias("found_in"), "first", "source_id",
-                                              F.substring("text", F.col("first") + 1, F.col("last") - F.col("first")).alias("part"))
-    # Joined under its own column names, the documents' exchange by doc_id serves both joins.
-    both = parts.join(rows, F.col("source_id") == F.col("doc_id")).select("found_in", "first", "part", "source_id", "text")
-    return both.mapInArrow(compare, schema).distinct()
+    columns = [c.split()[0] for c in schema.split(", ")]
+
+    def compared(parts: DataFrame) -> DataFrame:
+        # Joined under its own column names, the documents' exchange by doc_id serves all joins.
+        both = parts.join(rows, F.col("source_id") == F.col("doc_id")).select("found_in", "first", "part", "source_id", "text")
+        return both.mapInArrow(compare, schema)
+
+    # Both users of the first passages read all their columns in this partitioning, so they are only compared once.
+    near = compared(partners(marked, least, hashes, min_hashes)).repartition("doc_id")
+    solved = near.groupBy(F.col("doc_id").alias("solved_in")).agg(F.collect_list(F.struct(*columns)).alias("solved"))
+    left = marked.join(solved, F.col("doc_id") == F.col("solved_in"), "left").select("doc_id", "text", "held", "solved")
+    keys = stretches(left.where(F.exists("held", lambda h: h["crowded"])), least, hashes, min_hashes)
+    holders = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("l")).where("source_id < l").drop("l")
+    further = keys.join(holders, "key").where("doc_id > source_id").groupBy(F.col("doc_id").alias("found_in"), "source_id") \
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    parts = rows.join(further, F.col("doc_id") == F.col("found_in")) \
+        .select("found_in", "first", "source_id", F.substring("text", F.col("first") + 1, F.col("last") - F.col("first")).alias("part"))
+    return near.unionByName(compared(parts)).distinct()
 
 
 def without(text: Column, spans: Column) -> Column:
