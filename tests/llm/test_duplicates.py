@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -72,23 +74,42 @@ def test_embeddings_match_brute_force_whatever_the_tiles(spark):
     centres = rng.normal(size=(150, 32))
     vectors = [c + rng.normal(size=32) * 0.1 for c in centres for _ in range(2)] + [centres[0] + rng.normal(size=32) * 0.05 for _ in range(60)]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, vectors[3].tolist()), (901, None), (902, [0.0] * 32), (903, [float("nan")] * 32),
-                                                                (904, [None] + [1.0] * 31), (905, [1.0, 2.0]), (906, (3 * vectors[7]).tolist())]
+                                                                (904, [None] + [1.0] * 31), (905, [1.0, 2.0]), (906, (3 * vectors[7]).tolist()),
+                                                                (907, [3.0, 1.0, 2.0]), (908, [3.0, 1.01, 2.0]), (909, []), (910, [float("inf")] * 32), (911, vectors[3].tolist())]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    fine = {i: np.array(v) for i, v in rows if i < 901 or i == 906}
+    fine = {i: np.array(v) for i, v in rows if i < 901 or i in (905, 906, 907, 908, 911)}
     unit = {i: v / np.linalg.norm(v) for i, v in fine.items()}
-    near = lambda a, b: a != b and a in unit and b in unit and unit[a] @ unit[b] >= 0.95
+    near = lambda a, b: a != b and a in unit and b in unit and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.95
     ids = [i for i, _ in rows]
     links = {i: sum(near(i, j) for j in ids) for i in ids}
     for tile_rows in (16, 1024):
-        got = {r.vec_id: r for r in embeddings.near_duplicates(frame, tile_rows=tile_rows, orders=6, width=8).collect()}
+        got = {r.vec_id: r for r in embeddings.near_duplicates(frame, tile_rows=tile_rows).collect()}
         assert set(got) == set(ids)
         assert sum(got[i].n_links for i in ids) >= 0.97 * sum(links.values())
         assert all(got[i].n_links <= links[i] for i in ids)
-        assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(901, 906))
+        assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in (901, 902, 903, 904, 905, 909, 910))
+        assert got[907].n_links == got[908].n_links == 1 and got[908].component_id == 907
         want = smallest_reachable(ids, near)
         assert sum(got[i].component_id == want[i] for i in ids) >= 0.97 * len(ids)
 
 
+@pytest.mark.parametrize("count", [20_000, 10**7])
+def test_pairs_at_the_threshold_meet_in_some_table(count):
+    """Codes of vectors at a cosine of 0.95, filed as for `count` vectors."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y = rng.normal(size=x.shape)
+    y -= (y * x).sum(axis=1, keepdims=True) * x
+    y = 0.95 * x + math.sqrt(1 - 0.95**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    mean, projection = embeddings.learn_rotation(x)
+    codes = [np.packbits((v - mean) @ projection >= 0, axis=1, bitorder="little").view(np.uint64) for v in (x, y)]
+    bits = embeddings.table_bits(count, 0.95, 0.99, 32)
+    a, b = (embeddings.entries(c, bits) for c in codes)
+    assert (a == b).any(axis=1).mean() >= 0.97
+    assert (a[:2000] == a[2000:]).sum(axis=1).mean() * count < 100 * 32 * len(bits)
+
+
 def test_embeddings_without_usable_rows(spark):
     frame = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert sorted(map(tuple, embeddings.near_duplicates(frame).collect())) == [(1, 0, 1, True), (2, 0, 2, True)]
