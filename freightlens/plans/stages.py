@@ -42,8 +42,8 @@ from freightlens.operators import (
 )
 from freightlens.session import ensure_work_dir
 from freightlens.sources import FEED_NAMES, MissingFeedsError, read_feeds
+from freightlens.sources.changelog import ChangeLog
 from freightlens.sources.feeds import feed_path, write_csv
-from freightlens.sources.merged import merge_newest, read_merged
 
 SUMMARY_NAMES = [
     "shipment_performance_summary", "supplier_scorecard", "carrier_performance_scorecard",
@@ -366,26 +366,28 @@ def run_full_batch(spark: SparkSession, base: str, store: Store, params: Params
 # ---- incremental merge of the shipment feed ---------------------------------------------
 
 
-def merge_shipment_records(spark: SparkSession, records: DataFrame, state_path: str, version: int) -> None:
-    """Merge raw shipment records into the stored newest-record-per-id table (NULL ids
-    are left out). Merging the same records again changes nothing."""
-    keyed = records.select(*cleaning.RAW_COLUMNS).where(F.col("shipment_id").isNotNull()) \
-        .withColumn("record_key", cleaning.record_order_key())
-    merge_newest(spark, keyed, state_path, version)
+def merge_shipment_records(spark: SparkSession, records: DataFrame, state_path: str) -> None:
+    """Merge raw shipment records into the stored newest-record-per-id table (NULL ids are left out).
+
+    Merging the same records again changes nothing, and rows that stay the newest aren't written again.
+    """
+    keyed = records.select(*cleaning.RAW_COLUMNS).where(F.col("shipment_id").isNotNull()).withColumn("record_key", cleaning.record_order_key())
+    log = ChangeLog(spark, state_path, "shipment_id")
+    log.merge_newest(keyed, ("loaded_at", "record_key"))
+    log.compact_if_long()
 
 
 def clean_newest_records(spark: SparkSession, state_path: str, params: Params = DEFAULT) -> DataFrame:
     """Cleaning steps 2-9 over the newest record of every id, with the cost cutoff
     taken over all merged survivors."""
-    newest = read_merged(spark, state_path).select(*cleaning.RAW_COLUMNS)
+    newest = ChangeLog(spark, state_path, "shipment_id").read().select(*cleaning.RAW_COLUMNS)
     survivors = cleaning.reject_and_clip(cleaning.repair_and_parse(newest))
     return cleaning.finish_clean(survivors, exact_quantile(survivors, "shipping_cost", params.outlier_quantile))
 
 
-def merge_and_store_clean(spark: SparkSession, records: DataFrame, state_path: str, clean_path: str,
-                          version: int, params: Params = DEFAULT) -> None:
+def merge_and_store_clean(spark: SparkSession, records: DataFrame, state_path: str, clean_path: str, params: Params = DEFAULT) -> None:
     """One incremental load: merge the records, then replace the stored cleaned table."""
-    merge_shipment_records(spark, records, state_path, version)
+    merge_shipment_records(spark, records, state_path)
     write(clean_newest_records(spark, state_path, params), clean_path)
 
 

@@ -31,8 +31,6 @@ SUMMARY_KEYS: dict[str, list[str]] = {
     "late_delivery_root_cause_summary": ["priority_level", "transport_mode", "carrier", "likely_driver"],
     "executive_kpi_summary": [],
 }
-#: A table is compacted once it has this many versions.
-MOST_VERSIONS = 20
 
 
 def shipment_log(spark: SparkSession, path: str) -> ChangeLog:
@@ -115,8 +113,7 @@ def update_analytics_layer(log: ChangeLog, records: DataFrame, tables: dict[str,
     """
     spark = log.spark
     added, changed = update_shipments(log, records, params)
-    if log.latest() % MOST_VERSIONS == MOST_VERSIONS - 1:
-        log.compact()
+    log.compact_if_long()
     feats = stored_features(log)
     total = feats.count()
     report = [(name, total, added, changed) for name in ("clean_shipments", "shipment_features")]

@@ -1,28 +1,14 @@
-"""Tables merged by key without a table format that supports MERGE.
+"""Small tables that are stored whole in every version, such as running totals.
 
-A merged table lives in a folder partitioned by ``bucket`` (a hash of the
-key) and ``v`` (the version that wrote it). A merge rewrites only the
-buckets its updates touch, as a new version: it reads the latest version
-below its own of those buckets, keeps the newest record per key of old and
-new rows, and writes them with dynamic partition overwrite. Updates whose
-keys spread over every bucket rewrite the whole table; bucket by a key that
-clusters in time, or merge larger batches less often, where that matters. Readers take the
-latest version of every bucket. Writing version v again (a replay after a
-failure) replaces exactly what the first attempt wrote, so merges are
-idempotent and a stop between versions loses nothing. Older versions stay
-until a maintenance job removes them.
+Readers take the latest version. Writing a version again, as a batch does that runs again after a failure, replaces what the
+first attempt wrote.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.joins import BROADCAST_LIMIT_BYTES, estimated_size
-
-MERGE_BUCKETS = 64
-
 
 def has_versions(spark: SparkSession, path: str) -> bool:
     """Whether any version of the table at `path` is stored (its partition folders exist)."""
@@ -31,82 +17,6 @@ def has_versions(spark: SparkSession, path: str) -> bool:
     return fs.exists(folder) and any("=" in status.getPath().getName() for status in fs.listStatus(folder))
 
 
-def key_bucket(key: str, buckets: int = MERGE_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def read_current(spark: SparkSession, path: str, before_version: int | None = None,
-                 buckets: list[int] | None = None) -> DataFrame:
-    """Latest version of every bucket (only versions below `before_version` if given)."""
-    stored = spark.read.parquet(path)
-    if buckets is not None:
-        stored = stored.where(F.col("bucket").isin(buckets))
-    if before_version is not None:
-        stored = stored.where(F.col("v") < before_version)
-    # One row per (bucket, version): partition values only, at most buckets x versions rows.
-    latest = stored.select("bucket", "v").distinct().groupBy("bucket").agg(F.max("v").alias("v"))
-    return stored.join(F.broadcast(latest), ["bucket", "v"])
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a merged table, without its storage columns."""
-    return read_current(spark, path).drop("bucket", "v")
-
-
-def _newer(left: list[str], right: list[str]) -> Column:
-    """Lexicographic (left...) > (right...) over equally long column lists."""
-    cond = F.lit(False)
-    for i in reversed(range(len(left))):
-        cond = (F.col(left[i]) > F.col(right[i])) | ((F.col(left[i]) == F.col(right[i])) & cond)
-    return cond
-
-
-def merge_newest(spark: SparkSession, updates: DataFrame, path: str, version: int,
-                 key: str = "shipment_id", order: tuple[str, ...] = ("loaded_at", "record_key"),
-                 buckets: int = MERGE_BUCKETS) -> None:
-    """Merge `updates` into the table at `path` as `version`, keeping per key the row
-    greatest in `order`.
-
-    Only the updates are shuffled (to their newest row per key). Stored rows of
-    the touched buckets meet them in joins whose small side is the update keys,
-    broadcast behind a size check, so the stored rows are read and rewritten but
-    never shuffled.
-    """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
-    upd = (updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-           .withColumn("bucket", key_bucket(key, buckets))
-           .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        # At most `buckets` values come back to the Spark driver.
-        touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if not has_versions(spark, path):
-            merged = upd
-        else:
-            current = read_current(spark, path, version, touched).drop("v")
-            marks = [f"_u_{c}" for c in order]
-            probe = upd.select(key, *[F.col(c).alias(m) for c, m in zip(order, marks)])
-            # Every key set below is a subset of the update keys: broadcast them all when
-            # the (materialised) updates are small, else join by shuffle.
-            size = estimated_size(probe)
-            small = size is not None and size <= BROADCAST_LIMIT_BYTES
-
-            def side(df: DataFrame) -> DataFrame:
-                return F.broadcast(df) if small else df
-
-            matched = current.select(key, *order).join(side(probe), key, "inner")
-            update_wins = _newer(marks, list(order))
-            beaten_stored = matched.where(update_wins).select(key)
-            beaten_updates = matched.where(~update_wins).select(key)
-            merged = (current.join(side(beaten_stored), key, "left_anti")
-                      .unionByName(upd.join(side(beaten_updates), key, "left_anti")))
-        (merged.withColumn("v", F.lit(version)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "v").parquet(path))
-    finally:
-        upd.unpersist()
-
-
 def latest_version(spark: SparkSession, path: str, before_version: int | None = None) -> DataFrame:
     """A small table stored whole per version (``v`` partitions): its latest version."""
     stored = spark.read.parquet(path)

@@ -4,12 +4,10 @@ Shipment records land as Parquet files in a folder; each job reads that
 folder as a stream with the declared raw schema and runs until the files
 present are processed (``availableNow``), or continuously if asked.
 
-`mark_first_records` flags, for every record, whether it is the first record
-ever seen for its shipment_id (ties within a micro-batch broken by loaded_at,
-then content), with one flag per id in Spark's state store (RocksDB). The
-ingest keeps only those; the quality monitor counts the others as repeated
-ids. Records without an id bypass the state. The upsert needs no state: its
-merge keeps the newest of stored and arriving records.
+Which ids have arrived is kept in stored tables (`ChangeLog`), not in stream state. Each batch meets the stored rows of its
+own ids and adds what is new. The ingest keeps the first record seen of every shipment_id. The quality monitor counts all
+but the earliest loaded record of an id as repeated, and moves a count when an earlier one arrives late. The upsert keeps the
+newest record of each id.
 
 Sinks are written with ``foreachBatch`` into one folder per micro-batch id
 (or one version per batch id for merged tables), with overwrite: a batch
@@ -19,21 +17,17 @@ once. Restart resumes from the checkpoint folder given to each job.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from freightlens.functions.exprs import TRANSPORT_MODES, flag
+from freightlens.functions.joins import dimension_join
 from freightlens.operators.cleaning import (
     CLEAN_COLUMNS,
     RAW_COLUMNS,
+    keep_one_per_id,
     parse_dates,
     record_order_key,
     reject_and_clip,
@@ -42,48 +36,35 @@ from freightlens.operators.cleaning import (
     repair_and_parse,
     recompute_status,
 )
-from freightlens.sources.merged import has_versions, latest_version, merge_newest, read_current, write_version
+from freightlens.sources.changelog import ChangeLog
+from freightlens.sources.feeds import without_nan
+from freightlens.sources.merged import has_versions, latest_version, write_version
 from freightlens.sources.schemas import SHIPMENTS
 
-# Stateful functions run in Python workers; ship this module's code with the tasks.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MARKED_SCHEMA = StructType([*SHIPMENTS.fields, StructField("record_key", LongType()),
-                            StructField("is_first", IntegerType())])
-FIRST_STATE = "seen boolean"
-
 
 def read_shipment_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream with the declared raw schema."""
     reader = spark.readStream.schema(SHIPMENTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source).withColumn("record_key", record_order_key())
+    return without_nan(reader.parquet(source)).withColumn("record_key", record_order_key())
 
 
-def _first_records(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["loaded_at", "record_key"], kind="mergesort").reset_index(drop=True)
-    flags = [0] * len(pdf)
-    if not state.exists and len(pdf):
-        flags[0] = 1
-        state.update((True,))
-    pdf["is_first"] = pd.Series(flags, dtype="int32")
-    yield pdf
+def stored_ids(log: ChangeLog, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The stored rows of the ids in `batch`, as they were before it: a batch that runs again doesn't meet its own."""
+    last = log.before(str(batch_id))
+    if last < 0:
+        return batch.sparkSession.createDataFrame([], "shipment_id string, first_loaded timestamp_ntz, version int")
+    ids = batch.select("shipment_id").where("shipment_id is not null").distinct()
+    return dimension_join(log.read(last), ids, "shipment_id", "left_semi")
 
 
-def mark_first_records(stream: DataFrame) -> DataFrame:
-    """Every record with is_first = 1 if it is the first ever seen for its shipment_id,
-    else 0. State: one flag per id.
-
-    Records without an id skip the state (they would all share one group, however
-    many there are): each is marked first, so cleaning rejects it into quarantine,
-    and the monitor never counts them as repeated ids.
-    """
-    keyed = stream.where(F.col("shipment_id").isNotNull()).groupBy("shipment_id").applyInPandasWithState(
-        _first_records, MARKED_SCHEMA, FIRST_STATE, "append", GroupStateTimeout.NoTimeout)
-    unkeyed = stream.where(F.col("shipment_id").isNull()).withColumn("is_first", F.lit(1).cast("int"))
-    return keyed.unionByName(unkeyed)
+def open_log(spark: SparkSession, path: str, batch_id: int) -> ChangeLog:
+    """The stored ids at `path`, compacted from time to time, but only between batches."""
+    log = ChangeLog(spark, path, "shipment_id")
+    if log.before(str(batch_id)) == log.latest():
+        log.compact_if_long()
+    return log
 
 
 def stream_clean_rows(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,19 +90,23 @@ def start_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
     With `kpis`, each batch's delivery figures per day and carrier are stored there too, for `read_daily_kpis`. A batch
     that runs again after a failure replaces all it had written.
     """
-    kept = mark_first_records(read_shipment_stream(spark, source, files_per_trigger)) \
-        .where(F.col("is_first") == 1)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        clean, rejected_rows = stream_clean_rows(batch)
+        log = open_log(spark, f"{quarantine.rstrip('/')}-ids", batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        first = keep_one_per_id(batch.where("shipment_id is not null")).join(stored_ids(log, batch, batch_id), "shipment_id", "left_anti")
+        # Records without an id are all rejected: each goes into quarantine.
+        kept = first.unionByName(batch.where("shipment_id is null")).persist(StorageLevel.MEMORY_AND_DISK)
+        clean, rejected_rows = stream_clean_rows(kept)
         clean.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
         rejected_rows.write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
         if kpis:
             daily_kpi_columns(clean).write.mode("overwrite").parquet(_batch_folder(kpis, batch_id))
+        log.apply(kept.where("shipment_id is not null").select("shipment_id", F.col("loaded_at").alias("first_loaded")), tag=str(batch_id))
+        kept.unpersist()
         batch.unpersist()
 
-    writer = kept.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    stream = read_shipment_stream(spark, source, files_per_trigger)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -145,7 +130,9 @@ def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         prepared = parse_dates(batch).withColumn("carrier", F.coalesce(F.col("carrier"), F.lit("Unknown")))
-        merge_newest(spark, prepared.select(*UPSERT_COLUMNS, "record_key"), target, batch_id)
+        log = ChangeLog(spark, target, "shipment_id")
+        log.merge_newest(prepared.select(*UPSERT_COLUMNS, "record_key"), ("loaded_at", "record_key"))
+        log.compact_if_long()
 
     writer = keyed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -153,7 +140,7 @@ def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
-    return read_current(spark, target).select(*UPSERT_COLUMNS)
+    return ChangeLog(spark, target, "shipment_id").read().select(*UPSERT_COLUMNS)
 
 
 def read_running_table(spark: SparkSession, target: str) -> DataFrame:
@@ -181,14 +168,17 @@ def read_daily_kpis(spark: SparkSession, kpis: str) -> DataFrame:
         F.sum("total_shipping_cost").alias("total_shipping_cost"))
 
 
-def quality_flags(marked: DataFrame) -> DataFrame:
-    """Per record: its hour and one 0/1 column per monitored breach."""
+def hour_of(loaded_at: str) -> Column:
+    return F.date_trunc("hour", F.col(loaded_at)).cast("timestamp_ntz").alias("hour")
+
+
+def quality_flags(records: DataFrame) -> DataFrame:
+    """Per record: its hour and one 0/1 column per monitored breach; whether an id is repeated is told apart later."""
     score_bad = [~F.coalesce(F.col(c).between(0.0, 1.0), F.lit(False))
                  for c in ("weather_severity", "route_congestion_score")]
-    dated = parse_dates(marked)
+    dated = parse_dates(records)
     return dated.select(
-        F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz").alias("hour"),
-        flag(F.col("shipment_id").isNotNull() & (F.col("is_first") == 0)).alias("repeated_ids"),
+        hour_of("loaded_at"), flag(F.col("shipment_id").isNotNull()).alias("repeated_ids"),
         flag(F.col("carrier").isNull()).alias("null_carrier"),
         flag(~F.coalesce(F.col("transport_mode").isin(TRANSPORT_MODES), F.lit(False))).alias("invalid_mode"),
         flag(rejected()).alias("rejected"),
@@ -210,17 +200,27 @@ def start_quality_monitor(spark: SparkSession, source: str, target: str, checkpo
     The hourly table has one row per hour of arrival, so each batch adds its
     counts to the previous version and stores the sum as a new version.
     """
-    flags = quality_flags(mark_first_records(read_shipment_stream(spark, source, files_per_trigger)))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = hourly_counts(batch)
+        log = open_log(spark, f"{target.rstrip('/')}-ids", batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        known = stored_ids(log, batch, batch_id).withColumnRenamed("first_loaded", "known_at")
+        earliest = batch.where("shipment_id is not null").groupBy("shipment_id").agg(F.min("loaded_at").alias("first_loaded")) \
+            .join(known, "shipment_id", "left").where("known_at is null or first_loaded < known_at").persist(StorageLevel.MEMORY_AND_DISK)
+        # Each id's earliest record is no repetition; the one that was earliest before now is.
+        moved = earliest.select(hour_of("first_loaded"), F.lit(-1).alias("repeated_ids")) \
+            .unionByName(earliest.where("known_at is not null").select(hour_of("known_at"), F.lit(1).alias("repeated_ids")))
+        counts = hourly_counts(quality_flags(batch)).unionByName(moved, allowMissingColumns=True).groupBy("hour").agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ["records", *MONITOR_MEASURES]])
         if has_versions(spark, target):
             previous = latest_version(spark, target, batch_id)
             counts = previous.unionByName(counts).groupBy("hour").agg(
                 F.sum("records").cast("bigint").alias("records"),
                 *[F.sum(c).cast("bigint").alias(c) for c in MONITOR_MEASURES])
         write_version(counts, target, batch_id)
+        log.apply(earliest.select("shipment_id", "first_loaded"), earliest.where("version is not null"), tag=str(batch_id))
+        earliest.unpersist()
+        batch.unpersist()
 
-    writer = flags.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = read_shipment_stream(spark, source, files_per_trigger).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

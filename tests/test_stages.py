@@ -106,10 +106,10 @@ def test_incremental_merge_in_parts_equals_one_merge(spark, data_root):
     cut = raw.agg(F.percentile_approx(F.unix_micros(F.col("loaded_at").cast("timestamp")), 0.5)).first()[0]
     micros = F.unix_micros(F.col("loaded_at").cast("timestamp"))
     run = tempfile.mkdtemp(prefix="merge-")
-    stages.merge_and_store_clean(spark, raw, f"{run}/whole", f"{run}/whole_clean", 0)
-    stages.merge_and_store_clean(spark, raw.where(micros < cut), f"{run}/parts", f"{run}/parts_clean", 0)
-    stages.merge_and_store_clean(spark, raw.where(micros >= cut), f"{run}/parts", f"{run}/parts_clean", 1)
-    stages.merge_and_store_clean(spark, raw.where(micros >= cut), f"{run}/parts", f"{run}/parts_clean", 2)
+    stages.merge_and_store_clean(spark, raw, f"{run}/whole", f"{run}/whole_clean")
+    stages.merge_and_store_clean(spark, raw.where(micros < cut), f"{run}/parts", f"{run}/parts_clean")
+    stages.merge_and_store_clean(spark, raw.where(micros >= cut), f"{run}/parts", f"{run}/parts_clean")
+    stages.merge_and_store_clean(spark, raw.where(micros >= cut), f"{run}/parts", f"{run}/parts_clean")
     whole = spark.read.parquet(f"{run}/whole_clean")
     parts = spark.read.parquet(f"{run}/parts_clean")
     assert whole.count() == parts.count()

@@ -4,12 +4,41 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from freightlens.sources import read_feeds
 from freightlens.streaming import shipments as streams
 
 
+def forget_last_commit(checkpoint, batch):
+    """As after a failure between a batch's writes and its commit: the batch runs again."""
+    for name in (str(batch), f".{batch}.crc"):
+        commit = checkpoint / "commits" / name
+        if commit.exists():
+            commit.unlink()
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_monitor_counts_all_but_the_earliest_record_as_repeated(spark, data_root, tmp_path, newest_first):
+    raw = read_feeds(spark, os.path.join(data_root, "odd"), ["shipments"])["shipments"].cache()
+    part = F.ntile(3).over(Window.orderBy("loaded_at"))
+    parts = raw.withColumn("part", part).cache()
+    for n in sorted((1, 2, 3), reverse=newest_first):
+        parts.where(F.col("part") == n).drop("part").coalesce(1).write.parquet(str(tmp_path / "landing" / str(n)))
+        run = lambda: streams.start_quality_monitor(spark, str(tmp_path / "landing" / "*"), str(tmp_path / "hourly"), str(tmp_path / "checkpoint")).awaitTermination()
+        run()
+        if n == 2:
+            forget_last_commit(tmp_path / "checkpoint", 1)
+            run()
+    order = Window.partitionBy("shipment_id").orderBy("loaded_at")
+    want = raw.withColumn("n", F.row_number().over(order)).groupBy(F.date_trunc("hour", "loaded_at").cast("timestamp_ntz").alias("hour")) \
+        .agg(F.count("*").alias("records"), F.count_if((F.col("n") > 1) & F.col("shipment_id").isNotNull()).alias("repeated"))
+    got = streams.read_running_table(spark, str(tmp_path / "hourly")).select("hour", "records", "repeated_ids")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_daily_kpis_count_a_replayed_batch_once(spark, data_root, tmp_path):
     raw = read_feeds(spark, os.path.join(data_root, "sf0.001"), ["shipments"])["shipments"]
     for part in range(2):
@@ -22,10 +51,7 @@ def test_daily_kpis_count_a_replayed_batch_once(spark, data_root, tmp_path):
         return total, streams.read_appended(spark, str(tmp_path / "clean")).count()
 
     before = ingest()
-    for name in ("1", ".1.crc"):
-        commit = tmp_path / "checkpoint" / "commits" / name
-        if commit.exists():
-            commit.unlink()
+    forget_last_commit(tmp_path / "checkpoint", 1)
     assert ingest() == before and before[0] == before[1] > 0
 
 
