@@ -38,7 +38,7 @@ def csv_options(io):
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the CSV files at `path`. NULL is an empty field; timestamps keep their microseconds."""
-    csv_options(frame.write.mode("overwrite")).option("emptyValue", "").option("quoteAll", True) \
+    csv_options(frame.write.mode("overwrite")).option("emptyValue", "") \
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
