@@ -53,7 +53,7 @@ def distinct_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
     cut = F.when(F.col("_spans").isNull(), F.col("text").cast("string")).otherwise(passages.without(F.col("text"), F.col("_spans")))
     kept = passages.texts(docs).join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", cut.alias("text"), "_spans") \
-        .where("_spans is null or text rlike '[^\\\\s]'").drop("_spans").withColumn("n_chars", F.length("text").cast("long"))
+        .where("_spans is null or text rlike '[^\\\\s]'").drop("_spans").withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
     return docs.drop("text", "n_chars").join(kept, "doc_id").select(*docs.columns)
 
 
@@ -63,7 +63,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
         F.concat(F.array_repeat(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("length")), F.col("whole").cast("int")), "parts")).alias("run"))
     text, run = F.col("d.text"), F.col("f.run")
     cut = F.when(run["length"] == F.col("f.size"), text).otherwise(mixing.word_run(text, run["start"].cast("int"), run["length"].cast("int")))
-    return joined(docs, taken, text=cut).withColumn("n_chars", F.length("text").cast("long"))
+    return joined(docs, taken, text=cut).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
