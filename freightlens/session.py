@@ -1,8 +1,8 @@
 """Spark session helpers.
 
 `build_session` gives the settings the jobs are tuned for: adaptive query
-execution (runtime coalescing, skew-join splitting), UTC session time, no web
-UI, RocksDB for streaming state. `work_dir` returns the shared folder for intermediate tables: the one the
+execution (runtime coalescing, skew-join splitting), UTC session time and no
+web UI. `work_dir` returns the shared folder for intermediate tables: the one the
 cluster names in ``spark.checkpoint.dir``.
 """
 
@@ -18,11 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Stream state holds an entry per shipment id ever seen: keep it in RocksDB (off-heap,
-    # on local disk, checkpointed incrementally) rather than in executor heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
