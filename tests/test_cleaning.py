@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from freightlens.operators import cleaning
 from freightlens.operators.cleaning import clean_shipments, quarantine_rejected_shipments
 from freightlens.operators.features import shipment_features
 from freightlens.sources.schemas import SHIPMENTS
@@ -82,3 +84,19 @@ def test_quarantine_lists_every_broken_rule(spark, cleaned):
     raw, _ = cleaned
     got = {r.shipment_id: r.reasons for r in quarantine_rejected_shipments(raw).collect()}
     assert got == {"D": ["non_positive_quantity"], "E": ["ship_before_order"], None: ["null_shipment_id"]}
+
+
+def test_only_records_of_repeated_ids_move(spark, monkeypatch):
+    columns = ["shipment_id", "loaded_at", *[c for c in cleaning.DECISIVE_COLUMNS if c != "shipment_id"]]
+    rows = [(f"s{i}", i) for i in range(40)] + [("s1", 0), ("s2", 50), (None, 3), (None, 2)]
+    raw = spark.createDataFrame(rows, "shipment_id string, loaded_at int").repartition(5) \
+        .select("shipment_id", "loaded_at", *[F.lit(None).cast("string").alias(c) for c in columns[2:]], F.spark_partition_id().alias("place")) \
+        .localCheckpoint()
+    kept = cleaning.keep_one_per_id(raw)
+    first = {(f"s{i}", i) for i in range(40) if i != 1} | {("s1", 0), (None, 2)}
+    found = [tuple(r) for r in kept.select("shipment_id", "loaded_at").collect()]
+    assert len(found) == len(first) and set(found) == first
+    moved = kept.where(F.col("place") != F.spark_partition_id()).select("shipment_id").collect()
+    assert {r.shipment_id for r in moved} <= {"s1", "s2", None}
+    monkeypatch.setattr(cleaning, "MOST_BROADCAST_IDS", 0)
+    assert {tuple(r) for r in cleaning.keep_one_per_id(raw).select("shipment_id", "loaded_at").collect()} == first
