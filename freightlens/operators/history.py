@@ -38,7 +38,8 @@ def revisions(records: DataFrame) -> DataFrame:
     by_id = Window.partitionBy("shipment_id").orderBy("loaded_at")
     load = Window.partitionBy("shipment_id", "loaded_at")
     following = F.lead("loaded_at").over(by_id)
-    rows = records.select(*RAW_COLUMNS).distinct().withColumn("version_number", F.dense_rank().over(by_id)).withColumn("following", following)
+    # Dealt out by id, equal records meet as well: the records move only once.
+    rows = records.select(*RAW_COLUMNS).repartition("shipment_id").distinct().withColumn("version_number", F.dense_rank().over(by_id)).withColumn("following", following)
     # Of the records that share a loading time, one is followed by the next.
     rows = rows.withColumn("valid_to", F.max(F.nullif("following", "loaded_at")).over(load)).withColumn("conflicting", F.count(F.lit(1)).over(load) > 1)
     return rows.select(*RAW_COLUMNS, "version_number", "valid_to", F.col("valid_to").isNull().alias("is_current"), "conflicting")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import history
 from freightlens.sources import read_feeds
+from freightlens.sources.schemas import SHIPMENTS
 
 
 def test_loads_in_any_order_give_the_same_history(spark, data_root):
@@ -37,3 +38,9 @@ def test_one_version_is_valid_at_any_moment(spark, data_root):
     assert counts.where("n <> 1").count() == 0
     known = rows.join(moments, F.col("loaded_at") <= F.col("m")).select("m", "shipment_id").distinct().count()
     assert counts.count() == known
+
+
+def test_revisions_move_the_records_once(spark):
+    records = spark.createDataFrame([], SHIPMENTS)
+    plan = history.revisions(records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
