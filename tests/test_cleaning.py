@@ -100,3 +100,16 @@ def test_only_records_of_repeated_ids_move(spark, monkeypatch):
     assert {r.shipment_id for r in moved} <= {"s1", "s2", None}
     monkeypatch.setattr(cleaning, "MOST_BROADCAST_IDS", 0)
     assert {tuple(r) for r in cleaning.keep_one_per_id(raw).select("shipment_id", "loaded_at").collect()} == first
+
+
+def test_persisted_records_have_no_partition_per_shuffle_partition(spark):
+    raw = spark.createDataFrame([record(f"s{i % 90}", loaded_at=T0 if i < 90 else T1) for i in range(100)], SHIPMENTS).repartition(3).localCheckpoint()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    kept = cleaning.keep_one_per_id(raw).persist()
+    try:
+        assert kept.count() == 90 and kept.where(F.col("loaded_at") != T0).count() == 0
+        assert kept.rdd.getNumPartitions() <= 3 + spark.sparkContext.defaultParallelism
+    finally:
+        kept.unpersist()
+        spark.conf.set("spark.sql.shuffle.partitions", before)
