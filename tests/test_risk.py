@@ -78,3 +78,20 @@ def test_open_shipments_are_scored_and_stored(spark, data_root):
     assert scores.join(open_ids, "shipment_id", "left_anti").count() == 0
     assert scores.where("late_probability BETWEEN 0 AND 1").count() == scores.count()
     assert stages.exists(spark, stages.default_store(spark, base).table("open_shipment_scores"))
+
+
+def test_validation_rows_are_scored_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def share(x):
+        scored.add(1)
+        return x / 50
+
+    class Fitted:
+        def score(self, frame):
+            return frame.withColumn("late_probability", share("x"))
+
+    rows = spark.range(50).select(F.col("id").alias("x"), (F.col("id") >= 25).cast("int").alias(risk.LABEL))
+    assert risk._validation_score(Fitted(), rows) == (1.0, 1.0)
+    assert scored.value == 50
